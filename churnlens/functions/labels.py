@@ -1,6 +1,8 @@
-"""Column expressions that label rows: buckets, patterns, error causes, names and safe ratios.
+"""Expressions that label rows: buckets, patterns, error causes, names and safe ratios.
 
-All are built-in Spark expressions, so they stay inside whole-stage code generation.
+Each function takes column names (or SQL expressions) and returns Spark SQL expression text, so a
+whole projection is sent to the JVM in one call (``selectExpr`` / ``F.expr``). All are built-in
+expressions and stay inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -11,146 +13,119 @@ from pyspark.sql import functions as F
 from churnlens.functions import vocab
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def sql_text(value: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def viewing_bucket(ms: Column | str) -> Column:
+def sql_list(values) -> str:
+    return ", ".join(sql_text(v) for v in values)
+
+
+def viewing_bucket(ms: str) -> str:
     """Bucket of a play time in integer milliseconds; exact at the 1 and 10 minute edges."""
-    x = _col(ms)
-    return (
-        F.when(x <= 0, "No viewing")
-        .when(x <= vocab.ONE_MINUTE_MS, "0-1 min")
-        .when(x <= vocab.TEN_MINUTES_MS, "1-10 min")
-        .otherwise(">10 min")
-    )
+    return (f"CASE WHEN {ms} <= 0 THEN 'No viewing' WHEN {ms} <= {vocab.ONE_MINUTE_MS} THEN '0-1 min' "
+            f"WHEN {ms} <= {vocab.TEN_MINUTES_MS} THEN '1-10 min' ELSE '>10 min' END")
 
 
-def viewing_pattern(win_ms: Column | str, out_ms: Column | str) -> Column:
+def viewing_pattern(win_ms: str, out_ms: str) -> str:
     """Where a customer watched: only in the churned subscription, only before it, both, or not at all.
 
     Anything that is not one of the three clean cases (for example a negative total) is 'Both'.
     """
-    w, o = _col(win_ms), _col(out_ms)
-    return (
-        F.when((w > 0) & (o == 0), "Sub window only")
-        .when((w == 0) & (o > 0), "Outside window only")
-        .when((w == 0) & (o == 0), "No viewing")
-        .otherwise("Both")
-    )
+    return (f"CASE WHEN {win_ms} > 0 AND {out_ms} = 0 THEN 'Sub window only' "
+            f"WHEN {win_ms} = 0 AND {out_ms} > 0 THEN 'Outside window only' "
+            f"WHEN {win_ms} = 0 AND {out_ms} = 0 THEN 'No viewing' ELSE 'Both' END")
 
 
-def login_bucket(period_end: Column | str, last_login: Column | str) -> Column:
+def login_bucket(period_end: str, last_login: str) -> str:
     """Days from last login to the period end; a login after the end counts as within 7 days."""
-    last = _col(last_login)
-    days = F.datediff(_col(period_end), last)
-    return (
-        F.when(last.isNull(), "Never logged in")
-        .when(days <= 7, "Within 7 days")
-        .when(days <= 30, "8-30 days")
-        .when(days <= 90, "31-90 days")
-        .when(days <= 180, "91-180 days")
-        .otherwise("180+ days")
-    )
-
-
-def age_bucket_index(period_end: Column | str, sub_start: Column | str) -> Column:
+    days = f"datediff({period_end}, {last_login})"
+    return (f"CASE WHEN {last_login} IS NULL THEN 'Never logged in' WHEN {days} <= 7 THEN 'Within 7 days' "
+            f"WHEN {days} <= 30 THEN '8-30 days' WHEN {days} <= 90 THEN '31-90 days' "
+            f"WHEN {days} <= 180 THEN '91-180 days' ELSE '180+ days' END")
+
+
+def age_bucket_index(period_end: str, sub_start: str) -> str:
     """1-based index into AGE_BUCKETS of the subscription age at the period end; null when in no bucket."""
-    age = F.datediff(_col(period_end), _col(sub_start))
-    expr = None
-    for i, (_, lo, hi) in enumerate(vocab.AGE_BUCKETS, start=1):
-        cond = (age >= lo) & (age <= hi)
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    return expr
-
-
-def retry_bucket(attempts: Column | str) -> Column:
-    n = _col(attempts)
-    return (
-        F.when(n == 1, "1 attempt")
-        .when(n <= 3, "2-3")
-        .when(n <= 10, "4-10")
-        .when(n <= 50, "11-50")
-        .otherwise("50+")
-    )
-
-
-def classify_error(errorlist: Column | str) -> Column:
+    age = f"datediff({period_end}, {sub_start})"
+    arms = " ".join(f"WHEN {age} BETWEEN {lo} AND {hi} THEN {i}"
+                    for i, (_, lo, hi) in enumerate(vocab.AGE_BUCKETS, start=1))
+    return f"CASE {arms} END"
+
+
+def retry_bucket(attempts: str) -> str:
+    return (f"CASE WHEN {attempts} = 1 THEN '1 attempt' WHEN {attempts} <= 3 THEN '2-3' "
+            f"WHEN {attempts} <= 10 THEN '4-10' WHEN {attempts} <= 50 THEN '11-50' ELSE '50+' END")
+
+
+def classify_error(errorlist: str) -> str:
     """Failure cause read from a player error text; the first matching rule wins.
 
     Case never matters; only spaces count as blank; tokens match inside longer tokens.
     """
-    e = F.upper(F.coalesce(_col(errorlist), F.lit("")))
-    return (
-        F.when(F.trim(e) == "", "silent")
-        .when(e.contains("NOT_ENTITLED"), "entitlement")
-        .when(e.contains("DRM"), "drm")
-        .when(e.contains("NSURLERRORDOMAIN") | e.contains("-1102"), "ios")
-        .when(e.contains("DASH MANIFEST") | e.contains("403"), "cdn")
-        .otherwise("other")
-    )
-
-
-def startup_flag(startuperror: Column | str) -> Column:
+    e = f"upper(coalesce({errorlist}, ''))"
+    return (f"CASE WHEN trim({e}) = '' THEN 'silent' "
+            f"WHEN contains({e}, 'NOT_ENTITLED') THEN 'entitlement' "
+            f"WHEN contains({e}, 'DRM') THEN 'drm' "
+            f"WHEN contains({e}, 'NSURLERRORDOMAIN') OR contains({e}, '-1102') THEN 'ios' "
+            f"WHEN contains({e}, 'DASH MANIFEST') OR contains({e}, '403') THEN 'cdn' "
+            f"ELSE 'other' END")
+
+
+def startup_flag(startuperror: str) -> str:
     """Start-up error flag as text ('1', '0'); unknown is 'NULL'."""
-    return F.coalesce(_col(startuperror).cast("bigint").cast("string"), F.lit("NULL"))
+    return f"coalesce(CAST(CAST({startuperror} AS BIGINT) AS STRING), 'NULL')"
 
 
-def zero_play(play_ms: Column | str) -> Column:
+def zero_play(play_ms: str) -> str:
     """A session that played nothing: play time null or not positive."""
-    x = _col(play_ms)
-    return x.isNull() | (x <= 0)
+    return f"({play_ms} IS NULL OR {play_ms} <= 0)"
 
 
-def missing_text(value: Column | str) -> Column:
+def missing_text(value: str) -> str:
     """An id that is absent: null, empty or the text 'null' (exact, untrimmed)."""
-    x = _col(value)
-    return x.isNull() | x.isin("", "null")
+    return f"({value} IS NULL OR {value} IN ('', 'null'))"
 
 
-def unknown_if_blank(value: Column | str) -> Column:
+def unknown_if_blank(value: str) -> str:
     """Null and '' become 'Unknown'; every other value is kept exactly."""
-    x = _col(value)
-    return F.when(x.isNull() | (x == ""), F.lit(vocab.UNKNOWN)).otherwise(x)
+    return f"CASE WHEN {value} IS NULL OR {value} = '' THEN {sql_text(vocab.UNKNOWN)} ELSE {value} END"
 
 
-def title_case(value: Column | str) -> Column:
+def title_case(value: str) -> str:
     """Title case by letters: a letter is upper case when it starts the text or follows a non-letter.
 
     "côte d'ivoire" gives "Côte D'Ivoire" and 'guinea-bissau' gives 'Guinea-Bissau'. Spaces are kept.
     """
-    s = _col(value)
-    n = F.length(s)
-
-    def char_at(i: Column) -> Column:
-        return s.substr(i, F.lit(1))
-
-    chars = F.transform(
-        F.sequence(F.lit(1), n),
-        lambda i: F.when((i == 1) | ~char_at(i - 1).rlike(r"\p{L}"), F.upper(char_at(i))).otherwise(
-            F.lower(char_at(i))
-        ),
-    )
-    return F.when(n > 0, F.array_join(chars, "")).otherwise(s)
+    s = value
+    letter = "'\\\\p{L}'"
+    return (f"CASE WHEN length({s}) > 0 THEN array_join(transform(sequence(1, length({s})), i -> "
+            f"CASE WHEN i = 1 OR NOT substring({s}, i - 1, 1) RLIKE {letter} "
+            f"THEN upper(substring({s}, i, 1)) ELSE lower(substring({s}, i, 1)) END), '') ELSE {s} END")
 
 
-def country_display(value: Column | str) -> Column:
+def country_display(value: str) -> str:
     """Country name as shown on the report: title-cased except 'Unknown' and 'Others'."""
-    x = _col(value)
-    return F.when(x.isin(*vocab.UNCASED_COUNTRIES), x).otherwise(title_case(x))
+    return f"CASE WHEN {value} IN ({sql_list(vocab.UNCASED_COUNTRIES)}) THEN {value} ELSE {title_case(value)} END"
 
 
-def share(numerator: Column | str, denominator: Column | str) -> Column:
+def share(numerator: str, denominator: str) -> str:
     """100 * numerator / denominator as a double; 0 when the denominator is 0 or null."""
-    num, den = _col(numerator), _col(denominator)
-    return F.when(den.isNull() | (den == 0), F.lit(0.0)).otherwise(
-        F.lit(100.0) * num.cast("double") / den.cast("double")
-    )
+    return (f"CASE WHEN {denominator} IS NULL OR {denominator} = 0 THEN CAST(0 AS DOUBLE) "
+            f"ELSE CAST(100 AS DOUBLE) * ({numerator}) / ({denominator}) END")
 
 
-def ratio(numerator: Column | str, denominator: Column | str) -> Column:
+def ratio(numerator: str, denominator: str) -> str:
     """numerator / denominator as a double; null when the denominator is 0 or null."""
-    num, den = _col(numerator), _col(denominator)
-    return F.when(den.isNull() | (den == 0), F.lit(None).cast("double")).otherwise(
-        num.cast("double") / den.cast("double")
-    )
+    return (f"CASE WHEN {denominator} IS NULL OR {denominator} = 0 THEN CAST(NULL AS DOUBLE) "
+            f"ELSE CAST({numerator} AS DOUBLE) / ({denominator}) END")
+
+
+def zero_if_null(value: str) -> str:
+    return f"CAST(coalesce({value}, 0) AS BIGINT)"
+
+
+def expr(text: str) -> Column:
+    """A Column from expression text (one call to the JVM)."""
+    return F.expr(text)

@@ -16,46 +16,34 @@ COHORT_COLUMNS = ["cid", "subscription_id", "sub_start", "churn_date", "last_log
 PERIOD_KEYS = ["period_id", "period_end"]
 
 
-
 def periods_frame(spark: SparkSession, periods: Sequence[ReportPeriod]) -> DataFrame:
-    """The report periods as a small literal relation (parameters, not data), evaluated in the JVM."""
-    rows = F.array(*[
-        F.struct(
-            F.lit(p.period_id).cast("bigint").alias("period_id"),
-            F.lit(p.start).alias("period_start"),
-            F.lit(p.end).alias("period_end"),
-            F.lit(p.grace_days).cast("int").alias("grace_days"),
-        )
-        for p in periods
-    ])
-    return spark.range(1).select(F.inline(rows))
-
-
-def _eligible(subscriptions: DataFrame, status_col: str, date_col: str, lo, hi) -> DataFrame:
-    trimmed = F.trim(F.col("Customer_External_ID"))
-    return subscriptions.where(
-        (F.col("non_commercial") != 1)
-        & (F.col("daily_weekly_flag") != 1)
-        & (F.col("promo") != 1)
-        & (F.col(status_col) == "churned")
-        & (F.col(date_col) >= F.lit(lo))
-        & (F.col(date_col) <= F.lit(hi))
-        & F.col("Customer_External_ID").isNotNull()
-        & ~trimmed.isin("", "null")
+    """The report periods as a small literal relation (parameters, not data)."""
+    rows = ", ".join(
+        f"(CAST({p.period_id} AS BIGINT), DATE'{p.start.isoformat()}', DATE'{p.end.isoformat()}', {p.grace_days})"
+        for p in periods)
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS periods(period_id, period_start, period_end, grace_days)")
+
+
+def _eligible_filter(status_col: str, date_col: str, lo, hi) -> str:
+    return (
+        f"non_commercial != 1 AND daily_weekly_flag != 1 AND promo != 1 "
+        f"AND {status_col} = 'churned' "
+        f"AND {date_col} >= DATE'{lo.isoformat()}' AND {date_col} <= DATE'{hi.isoformat()}' "
+        f"AND Customer_External_ID IS NOT NULL AND trim(Customer_External_ID) NOT IN ('', 'null')"
     )
 
 
-def _cohort_columns(date_col: str) -> list:
+def _cohort_exprs(date_col: str) -> list[str]:
     return [
-        F.col("Customer_External_ID").alias("cid"),
-        F.col("Subscription_ID").alias("subscription_id"),
-        F.to_date(F.col("Subscription_start_date")).alias("sub_start"),
-        F.col(date_col).alias("churn_date"),
-        F.to_date(F.col("Last_login_date")).alias("last_login"),
-        F.col("Country").alias("country"),
-        F.col("Payment_method").alias("payment_method"),
-        F.col("Offer_type").alias("offer_type"),
-        F.col("Dir_indir").alias("dir_indir"),
+        "Customer_External_ID AS cid",
+        "Subscription_ID AS subscription_id",
+        "to_date(Subscription_start_date) AS sub_start",
+        f"{date_col} AS churn_date",
+        "to_date(Last_login_date) AS last_login",
+        "Country AS country",
+        "Payment_method AS payment_method",
+        "Offer_type AS offer_type",
+        "Dir_indir AS dir_indir",
     ]
 
 
@@ -73,26 +61,25 @@ def churn_cohort(subscriptions: DataFrame, periods: Sequence[ReportPeriod]) -> D
     rows), so no range join is needed.
     """
     by_grace: dict[int, list[ReportPeriod]] = defaultdict(list)
+    columns = subscriptions.columns
     for p in periods:
-        check_grace_columns(subscriptions.columns, p.grace_days)
+        check_grace_columns(columns, p.grace_days)
         by_grace[p.grace_days].append(p)
 
     parts = []
     for g, ps in sorted(by_grace.items()):
         status_col, date_col = grace_columns(g)
         lo, hi = min(p.start for p in ps), max(p.end for p in ps)
-        rows = _eligible(subscriptions, status_col, date_col, lo, hi).select(*_cohort_columns(date_col))
+        rows = subscriptions.where(_eligible_filter(status_col, date_col, lo, hi)).selectExpr(*_cohort_exprs(date_col))
         if len(ps) == 1:
             p = ps[0]
-            parts.append(rows.select(F.lit(p.period_id).cast("bigint").alias("period_id"),
-                                     F.lit(p.end).alias("period_end"), *COHORT_COLUMNS))
+            parts.append(rows.selectExpr(f"CAST({p.period_id} AS BIGINT) AS period_id",
+                                         f"DATE'{p.end.isoformat()}' AS period_end", *COHORT_COLUMNS))
         else:
-            spark = subscriptions.sparkSession
-            days = periods_frame(spark, ps).select(
-                "period_id", "period_end",
-                F.explode(F.sequence("period_start", "period_end")).alias("churn_day"))
+            days = periods_frame(subscriptions.sparkSession, ps).selectExpr(
+                "period_id", "period_end", "explode(sequence(period_start, period_end)) AS churn_day")
             parts.append(
-                rows.join(days, rows["churn_date"] == days["churn_day"], "inner")
+                rows.join(days, F.expr("churn_date = churn_day"), "inner")
                 .select("period_id", "period_end", *COHORT_COLUMNS)
             )
     out = parts[0]
@@ -109,10 +96,10 @@ def cohort_customers(cohort: DataFrame) -> DataFrame:
     its own; ``min_country`` is the smallest non-null Country over all the customer's cohort rows.
     """
     return cohort.groupBy(*PERIOD_KEYS, "cid").agg(
-        F.array_sort(F.collect_set("sub_start")).alias("starts"),
-        F.max(F.col("sub_start").isNull().cast("int")).alias("null_start"),
-        F.min("country").alias("min_country"),
-    ).withColumn("start_values", F.size("starts") + F.col("null_start"))
+        F.expr("array_sort(collect_set(sub_start)) AS starts"),
+        F.expr("max(CAST(sub_start IS NULL AS INT)) AS null_start"),
+        F.expr("min(country) AS min_country"),
+    ).selectExpr("*", "size(starts) + null_start AS start_values")
 
 
 def cohort_size(cohort: DataFrame, customers: DataFrame, periods: DataFrame) -> DataFrame:
@@ -122,20 +109,17 @@ def cohort_size(cohort: DataFrame, customers: DataFrame, periods: DataFrame) ->
     cohort get zeros.
     """
     rows = cohort.groupBy("period_id").agg(
-        F.count(F.lit(1)).alias("subscription_rows"),
-        F.count_distinct(F.struct("cid", "subscription_id", "sub_start")).alias("distinct_subscriptions"),
+        F.expr("count(1) AS subscription_rows"),
+        F.expr("count(DISTINCT struct(cid, subscription_id, sub_start)) AS distinct_subscriptions"),
     )
     cust = customers.groupBy("period_id").agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.count(F.when(F.col("start_values") > 1, True)).alias("multi_start_customers"),
+        F.expr("count(1) AS customers"),
+        F.expr("count_if(start_values > 1) AS multi_start_customers"),
     )
+    names = ["customers", "subscription_rows", "distinct_subscriptions", "multi_start_customers"]
     return (
         periods.select("period_id")
         .join(cust, "period_id", "left")
         .join(rows, "period_id", "left")
-        .select(
-            "period_id",
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-              for c in ["customers", "subscription_rows", "distinct_subscriptions", "multi_start_customers"]],
-        )
+        .selectExpr("period_id", *[f"CAST(coalesce({c}, 0) AS BIGINT) AS {c}" for c in names])
     )

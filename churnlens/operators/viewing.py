@@ -15,19 +15,20 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.functions import labels, vocab
+from churnlens.functions import labels as L
+from churnlens.functions import vocab
 from churnlens.operators.cohort import PERIOD_KEYS
 from churnlens.params import as_date
-from churnlens.sources.sessions import day_start
 
 
-def _zero_if_null(c):
-    return F.coalesce(c, F.lit(0)).cast("bigint")
+def day_after(day) -> str:
+    """Midnight after ``day`` as a zone-less timestamp literal (a sargable upper bound)."""
+    return f"TIMESTAMP_NTZ'{(as_date(day) + dt.timedelta(days=1)).isoformat()} 00:00:00'"
 
 
 def cut_off(sessions: DataFrame, period_end) -> DataFrame:
-    """Sessions whose start date is on or before ``period_end`` (sargable timestamp comparison)."""
-    return sessions.where(F.col("startdate") < day_start(as_date(period_end) + dt.timedelta(days=1)))
+    """Sessions whose start date is on or before ``period_end``."""
+    return sessions.where(f"startdate < {day_after(period_end)}")
 
 
 def usable_sessions(loaded: DataFrame, period_end) -> DataFrame:
@@ -35,15 +36,13 @@ def usable_sessions(loaded: DataFrame, period_end) -> DataFrame:
 
     Columns: viewerId, session_date, play_ms (nulls and negatives kept), mins = play_ms / 60000.
     """
-    return (
-        cut_off(loaded, period_end)
-        .where(~labels.missing_text("asset_id") & ~labels.missing_text("viewerId"))
-        .select(
-            "viewerId",
-            F.to_date("startdate").alias("session_date"),
-            F.col("playingunixtimems").alias("play_ms"),
-            (F.col("playingunixtimems") / F.lit(60000.0)).alias("mins"),
-        )
+    return cut_off(loaded, period_end).where(
+        f"NOT {L.missing_text('asset_id')} AND NOT {L.missing_text('viewerId')}"
+    ).selectExpr(
+        "viewerId",
+        "to_date(startdate) AS session_date",
+        "playingunixtimems AS play_ms",
+        "playingunixtimems / 60000.0D AS mins",
     )
 
 
@@ -54,20 +53,17 @@ def session_day_facts(loaded: DataFrame) -> DataFrame:
     which keeps the number of groups per viewer-day small. ``sessions`` counts rows, ``play_ms`` sums
     play time with nulls ignored (null when every row is null).
     """
-    zp = labels.zero_play("playingunixtimems")
-    return (
-        loaded.select(
-            "viewerId",
-            F.to_date("startdate").alias("day"),
-            zp.alias("zero_play"),
-            labels.missing_text("asset_id").alias("missing_asset"),
-            F.when(zp, labels.startup_flag("startuperror")).alias("startup_flag"),
-            F.when(zp, labels.classify_error("errorlist")).alias("cause"),
-            "playingunixtimems",
-        )
-        .groupBy("viewerId", "day", "zero_play", "missing_asset", "startup_flag", "cause")
-        .agg(F.count(F.lit(1)).alias("sessions"), F.sum("playingunixtimems").alias("play_ms"))
-    )
+    zp = L.zero_play("playingunixtimems")
+    return loaded.selectExpr(
+        "viewerId",
+        "to_date(startdate) AS day",
+        f"{zp} AS zero_play",
+        f"{L.missing_text('asset_id')} AS missing_asset",
+        f"CASE WHEN {zp} THEN {L.startup_flag('startuperror')} END AS startup_flag",
+        f"CASE WHEN {zp} THEN {L.classify_error('errorlist')} END AS cause",
+        "playingunixtimems",
+    ).groupBy("viewerId", "day", "zero_play", "missing_asset", "startup_flag", "cause").agg(
+        F.expr("count(1) AS sessions"), F.expr("sum(playingunixtimems) AS play_ms"))
 
 
 def customer_session_join(customers: DataFrame, facts: DataFrame) -> DataFrame:
@@ -77,58 +73,39 @@ def customer_session_join(customers: DataFrame, facts: DataFrame) -> DataFrame:
     ``out_ms`` weight a usable fact's play time by the number of the customer's start dates on or
     before / after its day, which equals summing it once per (customer, start date) pair.
     """
-    j = customers.join(
-        facts,
-        (customers["cid"] == facts["viewerId"]) & (facts["day"] <= customers["period_end"]),
-        "left",
-    )
-    usable = ~F.col("missing_asset")
-    n_in = F.size(F.filter("starts", lambda s: s <= F.col("day")))
-    n_out = F.size(F.filter("starts", lambda s: s > F.col("day")))
-    return j.select(
-        *PERIOD_KEYS,
-        "cid",
-        "min_country",
-        "day",
-        "zero_play",
-        "missing_asset",
-        "startup_flag",
-        "cause",
-        "sessions",
-        "play_ms",
-        F.when(usable, F.col("play_ms") * n_in).alias("win_ms"),
-        F.when(usable, F.col("play_ms") * n_out).alias("out_ms"),
+    j = customers.join(facts, F.expr("cid = viewerId AND day <= period_end"), "left")
+    return j.selectExpr(
+        *PERIOD_KEYS, "cid", "min_country", "day", "zero_play", "missing_asset", "startup_flag", "cause",
+        "sessions", "play_ms",
+        "CASE WHEN NOT missing_asset THEN play_ms * size(filter(starts, s -> s <= day)) END AS win_ms",
+        "CASE WHEN NOT missing_asset THEN play_ms * size(filter(starts, s -> s > day)) END AS out_ms",
     )
 
 
 def customer_activity(joined: DataFrame) -> DataFrame:
     """Per (period, customer): win_ms, out_ms, any_ms and session counts up to the period end."""
-    return (
-        joined.groupBy(*PERIOD_KEYS, "cid")
-        .agg(
-            _zero_if_null(F.sum("win_ms")).alias("win_ms"),
-            _zero_if_null(F.sum("out_ms")).alias("out_ms"),
-            _zero_if_null(F.sum("sessions")).alias("sessions"),
-            _zero_if_null(F.sum(F.when(F.col("zero_play"), F.col("sessions")))).alias("zero_play_sessions"),
-            _zero_if_null(F.sum(F.when(F.col("missing_asset"), F.col("sessions")))).alias("missing_sessions"),
-            F.sum(F.when(F.col("missing_asset"), F.col("play_ms"))).alias("missing_ms"),
-            F.first("min_country", ignorenulls=True).alias("min_country"),
-        )
-        .withColumn("any_ms", F.col("win_ms") + F.col("out_ms"))
-    )
+    return joined.groupBy(*PERIOD_KEYS, "cid").agg(
+        F.expr(f"{L.zero_if_null('sum(win_ms)')} AS win_ms"),
+        F.expr(f"{L.zero_if_null('sum(out_ms)')} AS out_ms"),
+        F.expr(f"{L.zero_if_null('sum(sessions)')} AS sessions"),
+        F.expr(f"{L.zero_if_null('sum(CASE WHEN zero_play THEN sessions END)')} AS zero_play_sessions"),
+        F.expr(f"{L.zero_if_null('sum(CASE WHEN missing_asset THEN sessions END)')} AS missing_sessions"),
+        F.expr("sum(CASE WHEN missing_asset THEN play_ms END) AS missing_ms"),
+        F.expr("first(min_country, true) AS min_country"),
+    ).selectExpr("*", "win_ms + out_ms AS any_ms")
 
 
 def customer_viewing(activity: DataFrame) -> DataFrame:
     """Per customer: minutes in and before the churned subscription, buckets and pattern."""
-    return activity.select(
+    return activity.selectExpr(
         *PERIOD_KEYS,
         "cid",
-        (F.col("win_ms") / F.lit(60000.0)).alias("win_mins"),
-        (F.col("out_ms") / F.lit(60000.0)).alias("out_mins"),
-        (F.col("any_ms") / F.lit(60000.0)).alias("any_mins"),
-        labels.viewing_bucket("win_ms").alias("win_bucket"),
-        labels.viewing_bucket("any_ms").alias("any_bucket"),
-        labels.viewing_pattern("win_ms", "out_ms").alias("wtype"),
+        "win_ms / 60000.0D AS win_mins",
+        "out_ms / 60000.0D AS out_mins",
+        "any_ms / 60000.0D AS any_mins",
+        f"{L.viewing_bucket('win_ms')} AS win_bucket",
+        f"{L.viewing_bucket('any_ms')} AS any_bucket",
+        f"{L.viewing_pattern('win_ms', 'out_ms')} AS wtype",
     )
 
 
@@ -138,22 +115,18 @@ def window_split(cohort: DataFrame, facts: DataFrame) -> DataFrame:
     A null start date is a pair of its own with both sums 0.
     """
     pairs = cohort.select(*PERIOD_KEYS, "cid", "sub_start").distinct()
-    usable = facts.where(~F.col("missing_asset"))
-    j = pairs.join(
-        usable,
-        (pairs["cid"] == usable["viewerId"]) & (usable["day"] <= pairs["period_end"]),
-        "left",
-    )
+    usable = facts.where("NOT missing_asset")
+    j = pairs.join(usable, F.expr("cid = viewerId AND day <= period_end"), "left")
     return j.groupBy(*PERIOD_KEYS, "cid", "sub_start").agg(
-        _zero_if_null(F.sum(F.when(F.col("day") >= F.col("sub_start"), F.col("play_ms")))).alias("win_ms"),
-        _zero_if_null(F.sum(F.when(F.col("day") < F.col("sub_start"), F.col("play_ms")))).alias("out_ms"),
+        F.expr(f"{L.zero_if_null('sum(CASE WHEN day >= sub_start THEN play_ms END)')} AS win_ms"),
+        F.expr(f"{L.zero_if_null('sum(CASE WHEN day < sub_start THEN play_ms END)')} AS out_ms"),
     )
 
 
-def _filled_rows(periods: DataFrame, counts: DataFrame, rows: list) -> DataFrame:
-    """Per period one output row per entry of ``rows`` (a list of struct columns over ``counts``)."""
-    return periods.select("period_id").join(counts, "period_id", "left").select(
-        "period_id", F.inline(F.array(*rows)))
+def labelled_rows(periods: DataFrame, counts: DataFrame, rows: list[str]) -> DataFrame:
+    """Per period one output row per entry of ``rows`` (struct expressions over ``counts``)."""
+    return periods.select("period_id").join(counts, "period_id", "left").selectExpr(
+        "period_id", f"inline(array({', '.join(rows)}))")
 
 
 def viewing_buckets(viewing: DataFrame, periods: DataFrame) -> DataFrame:
@@ -162,29 +135,24 @@ def viewing_buckets(viewing: DataFrame, periods: DataFrame) -> DataFrame:
     One aggregation counts both bucket columns at once.
     """
     counts = viewing.groupBy("period_id").agg(*[
-        F.count(F.when(F.col(col) == b, True)).alias(f"{col}_{i}")
+        F.expr(f"count_if({col} = {L.sql_text(b)}) AS {col}_{i}")
         for col in ("win_bucket", "any_bucket") for i, b in enumerate(vocab.VIEWING_BUCKETS, 1)
     ])
     rows = [
-        F.struct(
-            F.lit(i).cast("int").alias("ord"), F.lit(b).alias("bucket"),
-            _zero_if_null(F.col(f"win_bucket_{i}")).alias("win_customers"),
-            _zero_if_null(F.col(f"any_bucket_{i}")).alias("any_customers"),
-        )
+        f"named_struct('ord', {i}, 'bucket', {L.sql_text(b)}, "
+        f"'win_customers', {L.zero_if_null(f'win_bucket_{i}')}, 'any_customers', {L.zero_if_null(f'any_bucket_{i}')})"
         for i, b in enumerate(vocab.VIEWING_BUCKETS, 1)
     ]
-    return _filled_rows(periods, counts, rows)
+    return labelled_rows(periods, counts, rows)
 
 
 def viewing_patterns(viewing: DataFrame, periods: DataFrame) -> DataFrame:
     """Per period exactly four rows (ord, pattern, customers), zero-filled."""
     counts = viewing.groupBy("period_id").agg(*[
-        F.count(F.when(F.col("wtype") == p, True)).alias(f"wtype_{i}")
-        for i, p in enumerate(vocab.VIEWING_PATTERNS, 1)
+        F.expr(f"count_if(wtype = {L.sql_text(p)}) AS wtype_{i}") for i, p in enumerate(vocab.VIEWING_PATTERNS, 1)
     ])
     rows = [
-        F.struct(F.lit(i).cast("int").alias("ord"), F.lit(p).alias("pattern"),
-                 _zero_if_null(F.col(f"wtype_{i}")).alias("customers"))
+        f"named_struct('ord', {i}, 'pattern', {L.sql_text(p)}, 'customers', {L.zero_if_null(f'wtype_{i}')})"
         for i, p in enumerate(vocab.VIEWING_PATTERNS, 1)
     ]
-    return _filled_rows(periods, counts, rows)
+    return labelled_rows(periods, counts, rows)

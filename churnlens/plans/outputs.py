@@ -10,7 +10,6 @@ double (booleans as 1/0).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 SESSION_ROW_COLUMNS = ["viewerId", "startdate", "asset_id", "playingunixtimems", "country", "errorlist",
                        "startuperror"]
@@ -104,12 +103,9 @@ def metric_rows(frame: DataFrame, figure: str, section: str) -> DataFrame:
     cols = FIGURE_COLUMNS[figure]
     label_cols = [c for c in cols if types[c] == "string"]
     measures = [c for c in cols if types[c] != "string"]
-    keys = [F.col(c) for c in label_cols[:2]] + [F.lit(None).cast("string")] * (2 - len(label_cols[:2]))
-    stack = F.array(*[
-        F.struct(F.lit(m).alias("measure"), F.col(m).cast("int").cast("double").alias("value"))
-        if types[m] == "boolean" else
-        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
-        for m in measures
-    ])
-    return frame.select(
-        "period_id", F.lit(section).alias("section"), keys[0].alias("key1"), keys[1].alias("key2"), F.inline(stack))
+    keys = [f"CAST(`{c}` AS STRING)" for c in label_cols[:2]] + ["CAST(NULL AS STRING)"] * (2 - len(label_cols[:2]))
+    values = ", ".join(
+        f"named_struct('measure', '{m}', 'value', CAST({'CAST(`' + m + '` AS INT)' if types[m] == 'boolean' else '`' + m + '`'}"
+        f" AS DOUBLE))" for m in measures)
+    return frame.selectExpr("period_id", f"'{section}' AS section", f"{keys[0]} AS key1", f"{keys[1]} AS key2",
+                            f"inline(array({values}))")

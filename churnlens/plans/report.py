@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import cohort as co
@@ -46,6 +47,7 @@ class ChurnReport:
         periods: Sequence[ReportPeriod],
         payment_methods: DataFrame,
         error_causes: DataFrame,
+        cache: bool = True,
     ) -> None:
         if not periods:
             raise ValueError("At least one report period is needed")
@@ -55,6 +57,25 @@ class ChurnReport:
         self.period_list = list(periods)
         self.payment_methods = payment_methods
         self.error_causes = error_causes
+        self._cache = cache
+        self._kept: list[DataFrame] = []
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Persist a compact frame that many figures share (memory, spilling to disk).
+
+        Persisting is lazy: the first action fills it. Later figures see it as a leaf, which keeps
+        their plans small; a lost executor's blocks are recomputed from lineage.
+        """
+        if self._cache:
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._kept.append(df)
+        return df
+
+    def release(self) -> None:
+        """Drop the frames this report persisted."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
 
     @classmethod
     def from_tables(
@@ -83,7 +104,7 @@ class ChurnReport:
 
     @cached_property
     def cohort(self) -> DataFrame:
-        return co.churn_cohort(self.subscriptions, self.period_list)
+        return self._keep(co.churn_cohort(self.subscriptions, self.period_list))
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -104,7 +125,7 @@ class ChurnReport:
 
     @cached_property
     def activity(self) -> DataFrame:
-        return vw.customer_activity(self.joined)
+        return self._keep(vw.customer_activity(self.joined))
 
     @cached_property
     def viewing(self) -> DataFrame:
@@ -129,11 +150,11 @@ class ChurnReport:
 
     @cached_property
     def cause_counts(self) -> DataFrame:
-        return fl.cause_counts(self.joined, self.no_viewing, self.error_causes)
+        return self._keep(fl.cause_counts(self.joined, self.no_viewing, self.error_causes))
 
     @cached_property
     def status(self) -> DataFrame:
-        return nvw.customer_status(self.activity, fl.primary_of(self.cause_counts))
+        return self._keep(nvw.customer_status(self.activity, fl.primary_of(self.cause_counts)))
 
     @cached_property
     def nvd(self) -> DataFrame:
@@ -190,7 +211,7 @@ class ChurnReport:
 
     @cached_property
     def startup_per_customer(self) -> DataFrame:
-        return fl.startup_per_customer(self.joined, self.no_viewing)
+        return self._keep(fl.startup_per_customer(self.joined, self.no_viewing))
 
     @cached_property
     def startup_flags(self) -> DataFrame:
@@ -198,7 +219,7 @@ class ChurnReport:
 
     @cached_property
     def primary_cause(self) -> DataFrame:
-        return fl.primary_cause(self.status, self.activity)
+        return fl.primary_cause(self.status)
 
     @cached_property
     def cause_by_country(self) -> DataFrame:
@@ -270,11 +291,11 @@ class ChurnReport:
 
     @cached_property
     def root_cause_table(self) -> DataFrame:
-        return dv.root_cause_table(self.cause_summary, self.cause_top_countries(4), self.error_causes, self.periods)
+        return dv.root_cause_table(self.cause_summary, self.error_causes, self.periods)
 
     @cached_property
     def segment_summary(self) -> DataFrame:
-        return dv.segment_summary(self.cause_summary, self.zero_split, self.error_causes)
+        return dv.segment_summary(self.cause_summary, self.zero_split)
 
     @cached_property
     def action_triggers(self) -> DataFrame:

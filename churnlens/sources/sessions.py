@@ -28,9 +28,9 @@ SESSION_COLUMNS = ["viewerId", "startdate", "asset_id", "playingunixtimems", "co
 
 
 
-def day_start(day: dt.date | str) -> F.Column:
+def day_start(day: dt.date | str) -> str:
     """Midnight of ``day`` as a zone-less timestamp literal, so the comparison is pushed to the scan."""
-    return F.lit(as_date(day).isoformat()).cast("timestamp_ntz")
+    return f"TIMESTAMP_NTZ'{as_date(day).isoformat()} 00:00:00'"
 
 
 def read_sessions(spark: SparkSession, path: str) -> DataFrame:
@@ -45,9 +45,8 @@ def served_country_filter(sessions: DataFrame, view_countries: DataFrame) -> Dat
     the planner's size estimate (autoBroadcastJoinThreshold) broadcasts it; were it ever large, the
     same plan becomes a shuffle join. No driver round trip is needed.
     """
-    names = view_countries.select(F.lower(F.col("country")).alias("served_country")).where(
-        F.col("served_country").isNotNull())
-    return sessions.join(names, F.lower(sessions["country"]) == names["served_country"], "left_semi")
+    names = view_countries.selectExpr("lower(country) AS served_country").where("served_country IS NOT NULL")
+    return sessions.join(names, F.expr("lower(country) = served_country"), "left_semi")
 
 
 def source_filter(
@@ -61,18 +60,12 @@ def source_filter(
 
     ``period_end`` None means no upper bound. Repeated rows stay repeated; viewerid becomes viewerId.
     """
-    s = sessions
-    cond = (F.col("startdate") >= day_start(history_start))
+    cond = f"startdate >= {day_start(history_start)}"
     if period_end is not None:
-        cond = cond & (F.col("startdate") < day_start(as_date(period_end) + dt.timedelta(days=1)))
-    cond = (
-        cond
-        & F.col("viewerid").isNotNull()
-        & ~F.col("viewerid").contains(".")
-        & F.col("asset_id").isNotNull()
-        & (F.col("asset_id").contains("-") | F.col("asset_id").rlike("^[0-9]*$"))
-    )
-    s = served_country_filter(s.where(cond), view_countries)
+        cond += f" AND startdate < {day_start(as_date(period_end) + dt.timedelta(days=1))}"
+    cond += (" AND viewerid IS NOT NULL AND NOT contains(viewerid, '.')"
+             " AND asset_id IS NOT NULL AND (contains(asset_id, '-') OR asset_id RLIKE '^[0-9]*$')")
+    s = served_country_filter(sessions.where(cond), view_countries)
     return s.withColumnRenamed("viewerid", "viewerId").select(*SESSION_COLUMNS)
 
 
