@@ -144,8 +144,8 @@ def customer_fact_frame(report: ChurnReport) -> DataFrame:
         "period_id", "cid",
         (F.col("win_ms") / F.lit(60000.0)).alias("win_mins"),
         (F.col("any_ms") / F.lit(60000.0)).alias("any_mins"),
-        labels.viewing_bucket("any_ms").alias("any_bucket"),
-        labels.viewing_pattern("win_ms", "out_ms").alias("wtype"),
+        labels.expr(labels.viewing_bucket("any_ms")).alias("any_bucket"),
+        labels.expr(labels.viewing_pattern("win_ms", "out_ms")).alias("wtype"),
         "no_viewing", "tried", "attempts", "primary",
         F.col("failed_sessions").cast("bigint").alias("failed_sessions"))
 
