@@ -83,15 +83,18 @@ def customer_session_join(customers: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def customer_activity(joined: DataFrame) -> DataFrame:
-    """Per (period, customer): win_ms, out_ms, any_ms and session counts up to the period end."""
-    return joined.groupBy(*PERIOD_KEYS, "cid").agg(
+    """Per (period, customer): win_ms, out_ms, any_ms and session counts up to the period end.
+
+    ``min_country`` is one value per (period, customer), so it is a grouping key rather than an
+    aggregate: a string aggregate buffer would force a sort-based aggregation of every joined row.
+    """
+    return joined.groupBy(*PERIOD_KEYS, "cid", "min_country").agg(
         F.expr(f"{L.zero_if_null('sum(win_ms)')} AS win_ms"),
         F.expr(f"{L.zero_if_null('sum(out_ms)')} AS out_ms"),
         F.expr(f"{L.zero_if_null('sum(sessions)')} AS sessions"),
         F.expr(f"{L.zero_if_null('sum(CASE WHEN zero_play THEN sessions END)')} AS zero_play_sessions"),
         F.expr(f"{L.zero_if_null('sum(CASE WHEN missing_asset THEN sessions END)')} AS missing_sessions"),
         F.expr("sum(CASE WHEN missing_asset THEN play_ms END) AS missing_ms"),
-        F.expr("first(min_country, true) AS min_country"),
     ).selectExpr("*", "win_ms + out_ms AS any_ms")
 
 
