@@ -19,10 +19,10 @@ def error_classifier(nv_sessions: DataFrame) -> DataFrame:
         "period_id", "viewerId", "startdate", "errorlist", "startuperror", f"{L.classify_error('errorlist')} AS cause")
 
 
-def cause_counts(joined: DataFrame, nv: DataFrame, error_causes: DataFrame) -> DataFrame:
+def cause_counts(flags: DataFrame, nv: DataFrame, error_causes: DataFrame) -> DataFrame:
     """Per (period, no-viewing customer, cause): failed sessions and the cause's tie-break priority."""
     counts = (
-        joined.where("zero_play")
+        flags.where("zero_play")
         .groupBy("period_id", "cid", "cause")
         .agg(F.expr("CAST(sum(sessions) AS BIGINT) AS sessions"))
         .join(nv.select("period_id", "cid"), ["period_id", "cid"], "left_semi")
@@ -64,10 +64,10 @@ def retry_buckets(status: DataFrame, periods: DataFrame) -> DataFrame:
         f"{L.share('failed', 'sessions')} AS failed_share")
 
 
-def startup_per_customer(joined: DataFrame, nv: DataFrame) -> DataFrame:
+def startup_per_customer(flags: DataFrame, nv: DataFrame) -> DataFrame:
     """Per (period, no-viewing customer, start-up flag): zero-play sessions."""
     return (
-        joined.where("zero_play")
+        flags.where("zero_play")
         .groupBy("period_id", "cid", "startup_flag")
         .agg(F.expr("sum(sessions) AS sessions"))
         .join(nv.select("period_id", "cid"), ["period_id", "cid"], "left_semi")

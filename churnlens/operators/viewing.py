@@ -82,13 +82,26 @@ def customer_session_join(customers: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def customer_activity(joined: DataFrame) -> DataFrame:
-    """Per (period, customer): win_ms, out_ms, any_ms and session counts up to the period end.
+def customer_flags(joined: DataFrame) -> DataFrame:
+    """Per (period, customer, zero_play, missing_asset, startup_flag, cause): sessions and play time.
 
-    ``min_country`` is one value per (period, customer), so it is a grouping key rather than an
-    aggregate: a string aggregate buffer would force a sort-based aggregation of every joined row.
+    The one aggregate of the customer-session join that every later figure reads, so the join runs
+    once per report. A customer has few flag combinations (start-up flag and cause are set on
+    zero-play rows only), so this stays within a few rows per customer however much they played.
+    ``min_country`` is one value per (period, customer) and rides along as a grouping key.
     """
-    return joined.groupBy(*PERIOD_KEYS, "cid", "min_country").agg(
+    return joined.groupBy(*PERIOD_KEYS, "cid", "min_country", "zero_play", "missing_asset", "startup_flag",
+                          "cause").agg(
+        F.expr("sum(win_ms) AS win_ms"),
+        F.expr("sum(out_ms) AS out_ms"),
+        F.expr("sum(sessions) AS sessions"),
+        F.expr("sum(play_ms) AS play_ms"),
+    )
+
+
+def customer_activity(flags: DataFrame) -> DataFrame:
+    """Per (period, customer): win_ms, out_ms, any_ms and session counts up to the period end."""
+    return flags.groupBy(*PERIOD_KEYS, "cid", "min_country").agg(
         F.expr(f"{L.zero_if_null('sum(win_ms)')} AS win_ms"),
         F.expr(f"{L.zero_if_null('sum(out_ms)')} AS out_ms"),
         F.expr(f"{L.zero_if_null('sum(sessions)')} AS sessions"),

@@ -60,7 +60,7 @@ def churn_report(
     value 0, never raised. The metrics file of the period is replaced on a rerun.
     """
     period = params.period
-    report = ChurnReport.single(spark, paths, params)
+    report = ChurnReport.single(spark, paths, params, durable=True)
     kept = _persist_core(report)
     try:
         z = report.zero_split.select("total", "failed").first()
@@ -92,7 +92,7 @@ def multi_period_report(
     with nobody who tried and failed give no rows. One metrics file per period, replaced on rerun.
     """
     periods = list(periods) if periods is not None else read_report_periods(spark, paths.report_periods)
-    report = ChurnReport.from_tables(spark, paths, periods, history_start)
+    report = ChurnReport.from_tables(spark, paths, periods, history_start, durable=True)
     usable = report.zero_split.where((F.col("total") > 0) & (F.col("failed") > 0)).select("period_id")
     rows = all_metric_rows(report).join(usable, "period_id", "left_semi")
     path = posixpath.join(output_root(spark, output_dir), "metrics_by_period")
@@ -106,7 +106,7 @@ def multi_grace_report(spark: SparkSession, paths: TablePaths, params: ReportPar
     """Cohort and viewing figures of one period under every grace length present, in one job."""
     graces = available_graces(scan_subscribers(spark, paths.subscriptions).columns)
     periods = [ReportPeriod(g, params.period_start, params.period_end, g) for g in graces]
-    report = ChurnReport.from_tables(spark, paths, periods, params.history_start)
+    report = ChurnReport.from_tables(spark, paths, periods, params.history_start, durable=True)
     win = report.viewing_buckets.groupBy("period_id").agg(
         F.sum(F.when(F.col("bucket") == "No viewing", F.col("win_customers"))).cast("bigint").alias("win_none"),
         F.sum(F.when(F.col("bucket") == ">10 min", F.col("win_customers"))).cast("bigint").alias("win_over_10"),
@@ -126,7 +126,7 @@ def period_trend(
 ) -> DataFrame:
     """Headline figures of every report period side by side (a period with an empty cohort gives zeros)."""
     periods = list(periods) if periods is not None else read_report_periods(spark, paths.report_periods)
-    report = ChurnReport.from_tables(spark, paths, periods, history_start)
+    report = ChurnReport.from_tables(spark, paths, periods, history_start, durable=True)
     return (
         report.zero_split.join(report.viewing_rollup.select("period_id", "any_over_10"), "period_id")
         .join(report.login_rollup.select("period_id", "over_90"), "period_id")
@@ -154,7 +154,7 @@ def customer_facts(spark: SparkSession, paths: TablePaths, params: ReportParams,
                    ) -> DataFrame:
     """Write the customer fact table of one period (replaced on rerun) and return it."""
     period = params.period
-    report = ChurnReport.single(spark, paths, params)
+    report = ChurnReport.single(spark, paths, params, durable=True)
     path = posixpath.join(output_root(spark, output_dir), "customer_facts",
                           f"{period_file_tag(period)}_grace{period.grace_days}")
     return write_replacing(customer_fact_frame(report).select(*CUSTOMER_FACT_COLUMNS), path)

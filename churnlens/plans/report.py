@@ -10,7 +10,8 @@ Data flow::
     sessions --(source filter up to the latest period end)--> loaded
         --(map-side pre-aggregation)--> facts (viewer, day, flags)
     customers LEFT JOIN facts ON cid = viewer AND day <= period_end --> joined
-        --> activity (period, cid) --> no-viewing / tried / primary cause --> status
+        --> flags (period, cid, session flags) --> activity (period, cid)
+        --> no-viewing / tried / primary cause --> status
     cohort JOIN status(no_viewing) --> nvd (profile rows)
 """
 
@@ -48,6 +49,7 @@ class ChurnReport:
         payment_methods: DataFrame,
         error_causes: DataFrame,
         cache: bool = True,
+        durable: bool = False,
     ) -> None:
         if not periods:
             raise ValueError("At least one report period is needed")
@@ -58,14 +60,20 @@ class ChurnReport:
         self.payment_methods = payment_methods
         self.error_causes = error_causes
         self._cache = cache
+        self._durable = durable
         self._kept: list[DataFrame] = []
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def _keep(self, df: DataFrame, durable: bool = False) -> DataFrame:
         """Persist a compact frame that many figures share (memory, spilling to disk).
 
         Persisting is lazy: the first action fills it. Later figures see it as a leaf, which keeps
-        their plans small; a lost executor's blocks are recomputed from lineage.
+        their plans small; a lost executor's blocks are recomputed from lineage. For a report built
+        with ``durable=True``, frames marked ``durable`` (those whose lineage reaches back to the
+        whole session log) are instead written at once as a reliable checkpoint into the cluster's
+        checkpoint folder, when the session has one, so losing an executor never rescans the log.
         """
+        if durable and self._durable and self.spark.sparkContext.getCheckpointDir():
+            return df.checkpoint(eager=True)
         if self._cache:
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._kept.append(df)
@@ -84,6 +92,7 @@ class ChurnReport:
         paths: TablePaths,
         periods: Sequence[ReportPeriod],
         history_start=DEFAULT_HISTORY_START,
+        durable: bool = False,
     ) -> "ChurnReport":
         """Read the input tables; the sessions are loaded once for the latest period end."""
         subs = scan_subscribers(spark, paths.subscriptions, sorted({p.grace_days for p in periods}))
@@ -91,11 +100,12 @@ class ChurnReport:
         loaded = scan_sessions(spark, paths.viewer_sessions, read_table(spark, paths.view_countries), last_end,
                                history_start)
         return cls(subs, loaded, periods, read_table(spark, paths.payment_methods),
-                   read_table(spark, paths.error_causes))
+                   read_table(spark, paths.error_causes), durable=durable)
 
     @classmethod
-    def single(cls, spark: SparkSession, paths: TablePaths, params: ReportParams) -> "ChurnReport":
-        return cls.from_tables(spark, paths, [params.period], params.history_start)
+    def single(cls, spark: SparkSession, paths: TablePaths, params: ReportParams,
+               durable: bool = False) -> "ChurnReport":
+        return cls.from_tables(spark, paths, [params.period], params.history_start, durable)
 
     # ---- cohort ------------------------------------------------------------------------------
     @cached_property
@@ -123,9 +133,13 @@ class ChurnReport:
     def joined(self) -> DataFrame:
         return vw.customer_session_join(self.customers, self.facts)
 
+    @cached_property
+    def flags(self) -> DataFrame:
+        return self._keep(vw.customer_flags(self.joined), durable=True)
+
     @cached_property
     def activity(self) -> DataFrame:
-        return self._keep(vw.customer_activity(self.joined))
+        return self._keep(vw.customer_activity(self.flags))
 
     @cached_property
     def viewing(self) -> DataFrame:
@@ -150,7 +164,7 @@ class ChurnReport:
 
     @cached_property
     def cause_counts(self) -> DataFrame:
-        return self._keep(fl.cause_counts(self.joined, self.no_viewing, self.error_causes))
+        return self._keep(fl.cause_counts(self.flags, self.no_viewing, self.error_causes))
 
     @cached_property
     def status(self) -> DataFrame:
@@ -211,7 +225,7 @@ class ChurnReport:
 
     @cached_property
     def startup_per_customer(self) -> DataFrame:
-        return self._keep(fl.startup_per_customer(self.joined, self.no_viewing))
+        return self._keep(fl.startup_per_customer(self.flags, self.no_viewing))
 
     @cached_property
     def startup_flags(self) -> DataFrame:
