@@ -17,6 +17,8 @@ Data flow::
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -29,6 +31,7 @@ from churnlens.operators import failures as fl
 from churnlens.operators import noview as nvw
 from churnlens.operators import viewing as vw
 from churnlens.params import DEFAULT_HISTORY_START, ReportParams, ReportPeriod
+from churnlens.plans.storage import write_replacing
 from churnlens.sources.sessions import scan_sessions
 from churnlens.sources.subscriptions import scan_subscribers
 from churnlens.sources.tables import TablePaths, read_table
@@ -69,11 +72,14 @@ class ChurnReport:
         Persisting is lazy: the first action fills it. Later figures see it as a leaf, which keeps
         their plans small; a lost executor's blocks are recomputed from lineage. For a report built
         with ``durable=True``, frames marked ``durable`` (those whose lineage reaches back to the
-        whole session log) are instead written at once as a reliable checkpoint into the cluster's
-        checkpoint folder, when the session has one, so losing an executor never rescans the log.
+        whole session log) are instead written at once as a parquet table into this application's
+        folder under the cluster's checkpoint folder, when the session has one, and read back from
+        there, so losing an executor never rescans the log.
         """
-        if durable and self._durable and self.spark.sparkContext.getCheckpointDir():
-            return df.checkpoint(eager=True)
+        if durable and self._durable:
+            folder = self.spark.sparkContext.getCheckpointDir()
+            if folder:
+                return write_replacing(df, posixpath.join(folder, f"report-{uuid.uuid4().hex}"))
         if self._cache:
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._kept.append(df)
