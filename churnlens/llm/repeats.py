@@ -6,6 +6,7 @@ the windows of twice that length formed and compared, so the bulk of a corpus is
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -20,7 +21,9 @@ from churnlens.llm.words import run_hashes, split_words, word_hashes
 WINDOW = 50
 #: The first level starts at the wanted length halved until it is at most this many words.
 FIRST_LEVEL = 25
-_WINDOWS = "id long, hashes array<long>, starts array<int>"
+_WINDOWS = "id long, same binary, hashes array<long>, starts array<int>"
+#: Stands for all windows of a document.
+_ALL = -1
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
@@ -39,16 +42,27 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     while lengths[0] > FIRST_LEVEL:
         lengths.insert(0, -(-lengths[0] // 2))
     found = kept(texts.mapInArrow(_level(None, lengths[0], window), _WINDOWS))
+    copies = _later_copies(found)
+    found = found.join(copies, "id", "left_anti")
     for previous, length in pairwise(lengths):
         places = _repeated(found, later=False).groupBy("id").agg(F.collect_set("start").alias("places"))
-        found = kept(texts.join(places, "id").mapInArrow(_level(previous, length, window), _WINDOWS))
-    spans = _repeated(found, later=True).groupBy("id").agg(F.collect_set("start").alias("places"))
-    cut = _cut(window)(F.col(text_col).cast("string"), "places")
-    return (
-        docs.join(spans.withColumnRenamed("id", "_id"), F.col(id_col) == F.col("_id"), "left").drop("_id")
-        .withColumn("_cut", cut).withColumns({
-            text_col: F.col("_cut.text"), "n_words": F.col("_cut.n_words"), "n_removed": F.col("_cut.n_removed")})
-        .drop("places", "_cut"))
+        found = kept(texts.join(places.select("id", "places"), "id").mapInArrow(_level(previous, length, window), _WINDOWS))
+    spans = _repeated(found, later=True).groupBy("id").agg(F.collect_set("start").alias("places")).unionByName(
+        copies.select("id", F.array(F.lit(_ALL)).alias("places")))
+    # The row travels as one column, so that its names cannot clash with those used here.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"))
+    cut = rows.join(spans, "id", "left").withColumn(
+        "cut", _cut(window)(F.col("row").getField(text_col).cast("string"), F.col("places")))
+    return cut.select(
+        *(F.col("cut.text" if name == text_col else f"row.`{name}`").alias(name) for name in docs.columns),
+        "cut.n_words", "cut.n_removed")
+
+
+def _later_copies(found: DataFrame) -> DataFrame:
+    """Ids of documents with the same words as one of a smaller id: all their windows repeat."""
+    first = kept(found.where("same is not null").groupBy("same").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                 .where("first < last").select("same", "first"))
+    return kept(found.select("id", "same").join(first, "same").where("id > first").select("id").distinct())
 
 
 def _repeated(found: DataFrame, later: bool) -> DataFrame:
@@ -70,7 +84,7 @@ def _level(previous: int | None, length: int, window: int):
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, starts = [], []
+            same, hashes, starts = [], [], []
             repeated = batch.column("places").to_pylist() if previous else [None] * batch.num_rows
             for text, places in zip(batch.column("text").to_pylist(), repeated):
                 words = word_hashes(split_words(text))
@@ -80,9 +94,10 @@ def _level(previous: int | None, length: int, window: int):
                     before = _speakers(run_hashes(words, previous), window - previous + 1)
                     chosen = chosen[np.isin(before, places)]
                 chosen = np.unique(chosen)
+                same.append(hashlib.blake2b(words.tobytes(), digest_size=16).digest() if len(words) >= window else None)
                 hashes.append(values[chosen].view(np.int64))
                 starts.append(chosen.astype(np.int32))
-            yield _windows(batch.column("id"), hashes, starts)
+            yield _windows(batch.column("id"), same, hashes, starts)
     return run
 
 
@@ -105,12 +120,12 @@ def _covered(places: np.ndarray, count: int, back: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def _windows(ids: pa.Array, hashes: list[np.ndarray], starts: list[np.ndarray]) -> pa.RecordBatch:
+def _windows(ids: pa.Array, same: list[bytes | None], hashes: list[np.ndarray], starts: list[np.ndarray]) -> pa.RecordBatch:
     ends = np.cumsum([0, *map(len, hashes)]).astype(np.int32)
     return pa.RecordBatch.from_arrays(
-        [ids, pa.ListArray.from_arrays(ends, np.concatenate([*hashes, np.empty(0, np.int64)])),
+        [ids, pa.array(same, pa.binary()), pa.ListArray.from_arrays(ends, np.concatenate([*hashes, np.empty(0, np.int64)])),
          pa.ListArray.from_arrays(ends, np.concatenate([*starts, np.empty(0, np.int32)]))],
-        ["id", "hashes", "starts"])
+        ["id", "same", "hashes", "starts"])
 
 
 def _cut(window: int):
@@ -122,7 +137,7 @@ def _cut(window: int):
                 words = split_words(text)
                 gone = np.zeros(len(words), bool)
                 if starts:
-                    gone = _covered(np.array(starts) + window - 1, len(words), window - 1)
+                    gone = _covered(np.array(starts) + window - 1, len(words), window - 1) | (starts[0] == _ALL)
                     text = b" ".join([w for w, g in zip(words, gone.tolist()) if not g]).decode("utf-8", "surrogatepass")
                 out.append(text)
                 counts.append(len(words))
