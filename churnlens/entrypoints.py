@@ -10,24 +10,28 @@ written table.
 
 from __future__ import annotations
 
-import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnlens.operators import followup
 from churnlens.operators import noview as noview_ops
 from churnlens.operators import viewing as viewing_ops
 from churnlens.params import DEFAULT_HISTORY_START, ReportParams
 from churnlens.plans import jobs
 from churnlens.plans.outputs import for_one_period
 from churnlens.plans.report import ChurnReport
-from churnlens.plans.storage import output_root
+from churnlens.plans.storage import inputs_tag, output_root
 from churnlens.sources import sessions as src_sessions
 from churnlens.sources import subscriptions as src_subs
 from churnlens.sources.tables import TablePaths, read_table
 from churnlens.streaming import load_sessions_stream
 
 
+#: The last month that the session log covers to the end with time left to see who returns.
+LATEST_MONTH = ReportParams("2026-10-01", "2026-10-31", 90)
+
+
 def _paths(tables_dir: str) -> TablePaths:
     return TablePaths.from_folder(tables_dir)
 
@@ -65,11 +69,12 @@ def sessions_stream_load(spark: SparkSession, tables_dir: str, params: ReportPar
     """Load the session log incrementally into a session table; reruns pick up only new files."""
     paths = _paths(tables_dir)
     root = output_root(spark, output_dir)
-    tag = hashlib.sha1(paths.viewer_sessions.encode()).hexdigest()[:12]
+    history = params.history_start if params else DEFAULT_HISTORY_START
+    tag = inputs_tag(paths.viewer_sessions, history)
     return load_sessions_stream(
         spark, paths.viewer_sessions, read_table(spark, paths.view_countries),
         posixpath.join(root, "session_table", tag), posixpath.join(root, "session_table_checkpoint", tag),
-        (params.history_start if params else DEFAULT_HISTORY_START))
+        history)
 
 
 # ---- cohort and viewing -------------------------------------------------------------------------
@@ -266,6 +271,25 @@ def reconciliation(spark, tables_dir, params=None):
     return _figure(spark, tables_dir, params, "reconciliation")
 
 
+# ---- around the churn date ----------------------------------------------------------------------
+def winback(spark, tables_dir, params=None):
+    """Churned customers who came back, by payment method and offer (October 2026 by default)."""
+    report = _report(spark, tables_dir, params or LATEST_MONTH)
+    return followup.winback(report.cohort, report.subscriptions)
+
+
+def viewing_decay(spark, tables_dir, params=None):
+    """Weekly play time of churned customers before they left (October 2026 by default)."""
+    p = params or LATEST_MONTH
+    return followup.viewing_decay(_report(spark, tables_dir, p).cohort, usable_sessions(spark, tables_dir, p))
+
+
+def failure_devices(spark, tables_dir, params=None):
+    """Failed sessions of the no-viewing group by device and delivery edge (October 2026 by default)."""
+    report = _report(spark, tables_dir, params or LATEST_MONTH)
+    return followup.failure_devices(report.loaded, report.no_viewing)
+
+
 # ---- whole jobs ---------------------------------------------------------------------------------
 def churn_report(spark, tables_dir, params=None, output_dir=None):
     """Run the whole report for one period and write its metric rows."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,12 @@ def periods_frame(spark: SparkSession, periods: Sequence[ReportPeriod]) -> DataF
     return spark.sql(f"SELECT * FROM VALUES {rows} AS periods(period_id, period_start, period_end, grace_days)")
 
 
+def period_bounds(periods: DataFrame) -> dict[int, tuple[dt.date, dt.date]]:
+    """First start and last end per grace length: one row for each of the few grace lengths."""
+    rows = periods.groupBy("grace_days").agg(F.min("period_start").alias("lo"), F.max("period_end").alias("hi")).collect()
+    return {r["grace_days"]: (r["lo"], r["hi"]) for r in rows}
+
+
 def _eligible_filter(status_col: str, date_col: str, lo, hi) -> str:
     return (
         f"non_commercial != 1 AND daily_weekly_flag != 1 AND promo != 1 "
@@ -47,7 +53,7 @@ def _cohort_exprs(date_col: str) -> list[str]:
     ]
 
 
-def churn_cohort(subscriptions: DataFrame, periods: Sequence[ReportPeriod]) -> DataFrame:
+def churn_cohort(subscriptions: DataFrame, periods: Sequence[ReportPeriod] | DataFrame) -> DataFrame:
     """Churned subscription rows per period: ``period_id, period_end`` + COHORT_COLUMNS.
 
     A row qualifies when all three exclusion flags are non-null and not 1 (a null flag drops it),
@@ -55,33 +61,35 @@ def churn_cohort(subscriptions: DataFrame, periods: Sequence[ReportPeriod]) -> D
     and the customer id is not null and not '' or 'null' after trimming spaces. The id itself is
     kept untrimmed. Repeated rows stay repeated.
 
-    Filters on the churn-date column are pushed to the scan. A grace length used by one period only
-    gets the period as literal columns; several periods of one grace length are matched by an
-    equi-join on the churn day against their expanded days (a small table of sum-of-period-lengths
+    Filters on the churn-date column are pushed to the scan. One period alone becomes literal columns;
+    a list or table of periods, of any number, is matched by an equi-join on the churn day against their expanded days (a small table of sum-of-period-lengths
     rows), so no range join is needed.
     """
-    by_grace: dict[int, list[ReportPeriod]] = defaultdict(list)
     columns = subscriptions.columns
-    for p in periods:
-        check_grace_columns(columns, p.grace_days)
-        by_grace[p.grace_days].append(p)
+    single = periods[0] if not isinstance(periods, DataFrame) and len(periods) == 1 else None
+    if not isinstance(periods, DataFrame):
+        for p in periods:
+            check_grace_columns(columns, p.grace_days)
+        periods = periods_frame(subscriptions.sparkSession, periods)
+    bounds = {single.grace_days: (single.start, single.end)} if single else period_bounds(periods)
 
     parts = []
-    for g, ps in sorted(by_grace.items()):
+    for g, (lo, hi) in sorted(bounds.items()):
+        check_grace_columns(columns, g)
         status_col, date_col = grace_columns(g)
-        lo, hi = min(p.start for p in ps), max(p.end for p in ps)
         rows = subscriptions.where(_eligible_filter(status_col, date_col, lo, hi)).selectExpr(*_cohort_exprs(date_col))
-        if len(ps) == 1:
-            p = ps[0]
-            parts.append(rows.selectExpr(f"CAST({p.period_id} AS BIGINT) AS period_id",
-                                         f"DATE'{p.end.isoformat()}' AS period_end", *COHORT_COLUMNS))
+        if single:
+            parts.append(rows.selectExpr(f"CAST({single.period_id} AS BIGINT) AS period_id",
+                                         f"DATE'{single.end.isoformat()}' AS period_end", *COHORT_COLUMNS))
         else:
-            days = periods_frame(subscriptions.sparkSession, ps).selectExpr(
+            days = periods.where(F.col("grace_days") == g).selectExpr(
                 "period_id", "period_end", "explode(sequence(period_start, period_end)) AS churn_day")
             parts.append(
                 rows.join(days, F.expr("churn_date = churn_day"), "inner")
                 .select("period_id", "period_end", *COHORT_COLUMNS)
             )
+    if not parts:
+        raise ValueError("At least one report period is needed")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

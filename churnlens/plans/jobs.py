@@ -15,11 +15,15 @@ from churnlens.functions import labels
 from churnlens.params import DEFAULT_HISTORY_START, ReportParams, ReportPeriod
 from churnlens.plans.outputs import METRIC_COLUMNS, REPORT_SECTIONS, metric_rows
 from churnlens.plans.report import ChurnReport
-from churnlens.plans.storage import output_root, write_by_period, write_replacing
+from churnlens.plans.storage import inputs_tag, output_root, write_replacing
 from churnlens.sources.subscriptions import available_graces, scan_subscribers
 from churnlens.sources.tables import TablePaths, read_report_periods
 
 
+#: Grace lengths that the comparison of one period covers.
+COMPARED_GRACES = (30, 60, 90)
+
+
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -70,12 +74,13 @@ def churn_report(
         if z["failed"] == 0:
             raise ValueError(
                 f"Nobody in the no-viewing group tried and failed for {period.start} to {period.end}.")
-        path = posixpath.join(output_root(spark, output_dir), "metrics",
+        path = posixpath.join(output_root(spark, output_dir), "metrics", inputs_tag(paths, params.history_start),
                               f"{period_file_tag(period)}_grace{period.grace_days}")
         written = write_replacing(all_metric_rows(report).drop("period_id").repartition(1), path)
     finally:
         for f in kept:
             f.unpersist()
+        report.release()
     return written.select(*METRIC_COLUMNS)
 
 
@@ -89,22 +94,24 @@ def multi_period_report(
     """The report of every period in one job over one load of the sessions (up to the latest end).
 
     ``periods`` defaults to the rows of the report-periods table. Periods with an empty cohort or
-    with nobody who tried and failed give no rows. One metrics file per period, replaced on rerun.
+    with nobody who tried and failed give no rows. One partition per period; a rerun over the same tables
+    replaces all of them, so a period that has become empty leaves no old rows.
     """
-    periods = list(periods) if periods is not None else read_report_periods(spark, paths.report_periods)
+    if periods is None:
+        periods = read_report_periods(spark, paths.report_periods)
     report = ChurnReport.from_tables(spark, paths, periods, history_start, durable=True)
     usable = report.zero_split.where((F.col("total") > 0) & (F.col("failed") > 0)).select("period_id")
     rows = all_metric_rows(report).join(usable, "period_id", "left_semi")
-    path = posixpath.join(output_root(spark, output_dir), "metrics_by_period")
-    written = write_by_period(rows, path)
-    ids = [p.period_id for p in periods]
-    return written.where(F.col("period_id").isin(ids)).select(
+    path = posixpath.join(output_root(spark, output_dir), "metrics_by_period", inputs_tag(paths, history_start))
+    written = write_replacing(rows.repartition("period_id"), path, partition_by="period_id")
+    report.release()
+    return written.select(
         F.col("period_id").cast("bigint").alias("period_id"), *METRIC_COLUMNS)
 
 
 def multi_grace_report(spark: SparkSession, paths: TablePaths, params: ReportParams) -> DataFrame:
-    """Cohort and viewing figures of one period under every grace length present, in one job."""
-    graces = available_graces(scan_subscribers(spark, paths.subscriptions).columns)
+    """Cohort and viewing figures of one period under the 30, 60 and 90-day grace lengths, as far as present, in one job."""
+    graces = [g for g in available_graces(scan_subscribers(spark, paths.subscriptions).columns) if g in COMPARED_GRACES]
     periods = [ReportPeriod(g, params.period_start, params.period_end, g) for g in graces]
     report = ChurnReport.from_tables(spark, paths, periods, params.history_start, durable=True)
     win = report.viewing_buckets.groupBy("period_id").agg(
@@ -125,7 +132,8 @@ def period_trend(
     history_start=DEFAULT_HISTORY_START,
 ) -> DataFrame:
     """Headline figures of every report period side by side (a period with an empty cohort gives zeros)."""
-    periods = list(periods) if periods is not None else read_report_periods(spark, paths.report_periods)
+    if periods is None:
+        periods = read_report_periods(spark, paths.report_periods)
     report = ChurnReport.from_tables(spark, paths, periods, history_start, durable=True)
     return (
         report.zero_split.join(report.viewing_rollup.select("period_id", "any_over_10"), "period_id")
@@ -155,9 +163,11 @@ def customer_facts(spark: SparkSession, paths: TablePaths, params: ReportParams,
     """Write the customer fact table of one period (replaced on rerun) and return it."""
     period = params.period
     report = ChurnReport.single(spark, paths, params, durable=True)
-    path = posixpath.join(output_root(spark, output_dir), "customer_facts",
+    path = posixpath.join(output_root(spark, output_dir), "customer_facts", inputs_tag(paths, params.history_start),
                           f"{period_file_tag(period)}_grace{period.grace_days}")
-    return write_replacing(customer_fact_frame(report).select(*CUSTOMER_FACT_COLUMNS), path)
+    written = write_replacing(customer_fact_frame(report).select(*CUSTOMER_FACT_COLUMNS), path)
+    report.release()
+    return written
 
 
 def period_dim(report_periods: DataFrame) -> DataFrame:

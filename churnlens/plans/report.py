@@ -48,18 +48,18 @@ class ChurnReport:
         self,
         subscriptions: DataFrame,
         loaded_sessions: DataFrame,
-        periods: Sequence[ReportPeriod],
+        periods: Sequence[ReportPeriod] | DataFrame,
         payment_methods: DataFrame,
         error_causes: DataFrame,
         cache: bool = True,
         durable: bool = False,
     ) -> None:
-        if not periods:
+        if not isinstance(periods, DataFrame) and not periods:
             raise ValueError("At least one report period is needed")
         self.spark: SparkSession = subscriptions.sparkSession
         self.subscriptions = subscriptions
         self.loaded = loaded_sessions
-        self.period_list = list(periods)
+        self._periods = periods
         self.payment_methods = payment_methods
         self.error_causes = error_causes
         self._cache = cache
@@ -96,13 +96,19 @@ class ChurnReport:
         cls,
         spark: SparkSession,
         paths: TablePaths,
-        periods: Sequence[ReportPeriod],
+        periods: Sequence[ReportPeriod] | DataFrame,
         history_start=DEFAULT_HISTORY_START,
         durable: bool = False,
     ) -> "ChurnReport":
         """Read the input tables; the sessions are loaded once for the latest period end."""
-        subs = scan_subscribers(spark, paths.subscriptions, sorted({p.grace_days for p in periods}))
-        last_end = max(p.end for p in periods)
+        if isinstance(periods, DataFrame):
+            bounds = co.period_bounds(periods)
+            graces, ends = sorted(bounds), [hi for _, hi in bounds.values()]
+        else:
+            graces, ends = sorted({p.grace_days for p in periods}), [p.end for p in periods]
+        if not ends:
+            raise ValueError("At least one report period is needed")
+        subs, last_end = scan_subscribers(spark, paths.subscriptions, graces), max(ends)
         loaded = scan_sessions(spark, paths.viewer_sessions, read_table(spark, paths.view_countries), last_end,
                                history_start)
         return cls(subs, loaded, periods, read_table(spark, paths.payment_methods),
@@ -116,11 +122,13 @@ class ChurnReport:
     # ---- cohort ------------------------------------------------------------------------------
     @cached_property
     def periods(self) -> DataFrame:
-        return co.periods_frame(self.spark, self.period_list)
+        if isinstance(self._periods, DataFrame):
+            return self._periods
+        return co.periods_frame(self.spark, self._periods)
 
     @cached_property
     def cohort(self) -> DataFrame:
-        return self._keep(co.churn_cohort(self.subscriptions, self.period_list))
+        return self._keep(co.churn_cohort(self.subscriptions, self._periods))
 
     @cached_property
     def customers(self) -> DataFrame:

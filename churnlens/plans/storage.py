@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,19 +33,16 @@ def output_root(spark: SparkSession, output_dir: str | None = None) -> str:
     return posixpath.join(checkpoint.rstrip("/"), "churnlens")
 
 
-def write_replacing(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as parquet at ``path``, replacing an earlier run, and return the written table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def inputs_tag(*inputs: object) -> str:
+    """A short name for what a run reads, so that runs over other tables or histories write elsewhere."""
+    return hashlib.sha1(repr(inputs).encode()).hexdigest()[:12]
 
 
-def write_by_period(df: DataFrame, path: str) -> DataFrame:
-    """Write one file per ``period_id`` partition, replacing only the periods present in ``df``."""
-    (
-        df.repartition("period_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("period_id")
-        .parquet(path)
-    )
-    return df.sparkSession.read.parquet(path)
+def write_replacing(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as parquet at ``path``, replacing an earlier run, and return the written table.
+
+    The table is read with the schema that was written, so a result without rows can be read too.
+    """
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

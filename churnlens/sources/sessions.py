@@ -64,7 +64,7 @@ def source_filter(
     if period_end is not None:
         cond += f" AND startdate < {day_start(as_date(period_end) + dt.timedelta(days=1))}"
     cond += (" AND viewerid IS NOT NULL AND NOT contains(viewerid, '.')"
-             " AND asset_id IS NOT NULL AND (contains(asset_id, '-') OR asset_id RLIKE '^[0-9]*$')")
+             " AND asset_id IS NOT NULL AND (contains(asset_id, '-') OR NOT asset_id RLIKE '[^0-9]')")
     s = served_country_filter(sessions.where(cond), view_countries)
     return s.withColumnRenamed("viewerid", "viewerId").select(*SESSION_COLUMNS)
 
@@ -97,10 +97,10 @@ def jdbc_session_options(
     by :func:`source_filter` after the read. Credentials come from the caller via ``extra``.
     """
     start, end = as_date(history_start), as_date(period_end)
-    countries = ", ".join("'" + c.replace("'", "''") + "'" for c in sorted(set(served_countries)))
+    countries = ", ".join("'" + c.replace("'", "''") + "'" for c in sorted({c.lower() for c in served_countries}))
     subquery = (
         "(select viewerid, startdate, asset_id, playingunixtimems, country, errorlist, startuperror, deviceos, cdn "
-        f"from {table} where country in ({countries}) "
+        f"from {table} where lower(country) in ({countries}) "
         f"and startdate >= '{start.isoformat()}' and startdate < '{(end + dt.timedelta(days=1)).isoformat()}') s"
     )
     opts = {

@@ -8,8 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.params import ReportPeriod
-
 
 @dataclass(frozen=True)
 class TablePaths:
@@ -35,21 +33,10 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Report periods are a short list of parameters; beyond this many rows a run is refused.
-MAX_REPORT_PERIODS = 10_000
-
-
-def read_report_periods(spark: SparkSession, path: str) -> list[ReportPeriod]:
-    """The report periods as parameters. Each row is validated (end not before start)."""
-    rows = (
-        spark.read.parquet(path)
-        .select(F.col("period_id").cast("bigint"), "period_start", "period_end", F.col("grace_days").cast("int"))
-        .limit(MAX_REPORT_PERIODS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_REPORT_PERIODS:
-        raise ValueError(f"More than {MAX_REPORT_PERIODS} report periods in one run")
-    return sorted(
-        (ReportPeriod(r["period_id"], r["period_start"], r["period_end"], r["grace_days"]) for r in rows),
-        key=lambda p: p.period_id,
-    )
+def read_report_periods(spark: SparkSession, path: str) -> DataFrame:
+    """The report periods as a table. A row that ends before it starts fails the job that reads it."""
+    inverted = F.raise_error(F.lit("period_end is before period_start"))
+    return spark.read.parquet(path).select(
+        F.col("period_id").cast("bigint").alias("period_id"), "period_start",
+        F.when(F.col("period_end") < F.col("period_start"), inverted).otherwise(F.col("period_end")).alias("period_end"),
+        F.col("grace_days").cast("int").alias("grace_days"))

@@ -63,10 +63,33 @@ def test_multi_period_report_equals_single_runs(spark, paths, scratch):
         mine = spark_rows(got.where(F.col("period_id") == pid).drop("period_id"))
         alone = spark_rows(jobs.churn_report(spark, paths, params, scratch))
         assert mine == alone, diff(mine, alone)
-    files = sorted(os.listdir(os.path.join(scratch, "metrics_by_period")))
+    (run,) = os.listdir(os.path.join(scratch, "metrics_by_period"))
+    files = sorted(os.listdir(os.path.join(scratch, "metrics_by_period", run)))
     assert [f for f in files if f.startswith("period_id=")] == ["period_id=1", "period_id=2"]
 
 
+def test_period_that_becomes_empty_leaves_no_old_rows(spark, paths, scratch):
+    assert not jobs.multi_period_report(spark, paths, [SEPT.period, AUG60.period], output_dir=scratch).isEmpty()
+    got = jobs.multi_period_report(spark, paths, [ReportPeriod(1, EMPTY.start, EMPTY.end, 90)], output_dir=scratch)
+    assert got.columns == ["period_id", *METRIC_COLUMNS] and got.isEmpty()
+
+
+def test_runs_over_other_tables_keep_their_own_output(spark, paths, odd, scratch):
+    first = jobs.customer_facts(spark, paths, SEPT, scratch)
+    rows = first.count()
+    jobs.customer_facts(spark, TablePaths.from_folder(odd), SEPT, scratch)
+    assert first.count() == rows
+
+
+def test_trend_takes_a_table_of_any_number_of_periods(spark, paths):
+    periods = spark.range(1, 12_001).selectExpr(
+        "id AS period_id", "date_add(DATE'2026-09-01', int(id % 60)) AS period_start",
+        "date_add(DATE'2026-09-01', int(id % 60)) AS period_end", "90 AS grace_days")
+    got = {r["period_id"]: r["total"] for r in jobs.period_trend(spark, paths, periods).collect()}
+    day = ChurnReport.single(spark, paths, ReportParams("2026-09-02", "2026-09-02", 90)).zero_split.first()["total"]
+    assert len(got) == 12_000 and got[1] == got[61] == day
+
+
 def test_multi_grace_report_equals_each_grace(spark, paths):
     got = {r["grace_days"]: r.asDict() for r in jobs.multi_grace_report(spark, paths, SEPT).collect()}
     assert sorted(got) == [30, 60, 90]
