@@ -19,6 +19,7 @@ from churnlens.llm.tokens import text_encoder, vocabulary_file
 
 END_ID = 2
 LAYOUT = {
+    "compression": "none",  # packed run lengths of token ids hardly shrink further
     "orc.bloom.filter.columns": "id",
     "orc.bloom.filter.fpp": "0.01",
     "orc.create.index": "true",
