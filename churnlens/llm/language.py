@@ -16,6 +16,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.llm.words import each_text
+
 BUCKETS = 4096
 UNKNOWN = "und"
 _LETTER = regex.compile(r"\p{L}")
@@ -138,7 +140,7 @@ def _answers(model: LanguageModel):
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(BUCKETS, np.int64)
     for batch in batches:
-        for text in batch.column("text").to_pylist():
+        for text in each_text(batch.column("text")):
             total += _trigrams(text) > 0
     yield pa.RecordBatch.from_arrays(
         [pa.array(np.arange(BUCKETS, dtype=np.int32)), pa.array(total)], ["bucket", "documents"])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from churnlens.llm.components import components
 from churnlens.llm.grouping import block_pairs, similar_roots
 from churnlens.llm.session import kept
-from churnlens.llm.words import shingle_set, split_words
+from churnlens.llm.words import each_text, shingle_set, split_words
 
 SKETCH = 32
 #: Standard deviations that an estimate may lie below the wanted similarity.
@@ -61,7 +61,7 @@ def _sketcher(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, same, low = [], [], []
-            for text in batch.column("text").to_pylist():
+            for text in each_text(batch.column("text")):
                 shingles = shingle_set(split_words(text, lower=True), shingle_words)
                 counts.append(len(shingles))
                 same.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
@@ -149,7 +149,7 @@ def _full_sets(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(split_words(text, lower=True), shingle_words).tobytes()
-                    for text in batch.column("text").to_pylist()]
+                    for text in each_text(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], ["id", "shingles"])
     return run
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.session import kept
-from churnlens.llm.words import run_hashes, split_words, word_hashes
+from churnlens.llm.words import each_text, run_hashes, split_words, word_hashes
 
 WINDOW = 50
 #: The first level starts at the wanted length halved until it is at most this many words.
@@ -86,7 +86,7 @@ def _level(previous: int | None, length: int, window: int):
         for batch in batches:
             same, hashes, starts = [], [], []
             repeated = batch.column("places").to_pylist() if previous else [None] * batch.num_rows
-            for text, places in zip(batch.column("text").to_pylist(), repeated):
+            for text, places in zip(each_text(batch.column("text")), repeated):
                 words = word_hashes(split_words(text))
                 values = run_hashes(words, length)
                 chosen = _speakers(values, window - length + 1)
@@ -133,7 +133,7 @@ def _cut(window: int):
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, places in batches:
             out, counts, removed = [], [], []
-            for text, starts in zip(texts.to_pylist(), places.to_pylist()):
+            for text, starts in zip(each_text(texts), places.to_pylist()):
                 words = split_words(text)
                 gone = np.zeros(len(words), bool)
                 if starts:

@@ -5,10 +5,14 @@ A word is a run of characters other than space and the control characters 9 to 1
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 
-_MEMO_WORDS = 500_000
+#: Frequent words come early; more of them would cost memory and save no time.
+_MEMO_WORDS = 50_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _STIR = np.uint64(0xD6E8FEB86659FD93)
 _HALF = np.uint64(32)
@@ -27,6 +31,11 @@ class _WordHashes(dict):
 _HASHES = _WordHashes()
 
 
+def each_text(column: pa.Array) -> Iterator[str | None]:
+    """The texts of a batch one at a time, so that only one of them is in memory twice."""
+    return (text.as_py() for text in column)
+
+
 def split_words(text: str | None, lower: bool = False) -> list[bytes]:
     """The words of a text in UTF-8; ``lower`` turns A-Z into a-z first. Null has no words."""
     data = (text or "").encode("utf-8", "surrogatepass")
