@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from churnlens.llm.components import components
 from churnlens.llm.grouping import block_pairs, similar_roots
 from churnlens.llm.session import kept
-from churnlens.llm.words import each_text, shingle_set, split_words
+from churnlens.llm.words import each_text, shingle_set, small_batches, split_words
 
 SKETCH = 32
 #: Standard deviations that an estimate may lie below the wanted similarity.
@@ -59,7 +59,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def _sketcher(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             counts, same, low = [], [], []
             for text in each_text(batch.column("text")):
                 shingles = shingle_set(split_words(text, lower=True), shingle_words)
@@ -147,7 +147,7 @@ def _confirmed(texts: DataFrame, groups: DataFrame, sketches: DataFrame, shingle
 
 def _full_sets(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [shingle_set(split_words(text, lower=True), shingle_words).tobytes()
                     for text in each_text(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], ["id", "shingles"])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.session import kept
-from churnlens.llm.words import each_text, run_hashes, split_words, word_hashes
+from churnlens.llm.words import each_text, run_hashes, small_batches, split_words, word_hashes
 
 WINDOW = 50
 #: The first level starts at the wanted length halved until it is at most this many words.
@@ -83,7 +83,7 @@ def _level(previous: int | None, length: int, window: int):
     windows come as ``places``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             same, hashes, starts = [], [], []
             repeated = batch.column("places").to_pylist() if previous else [None] * batch.num_rows
             for text, places in zip(each_text(batch.column("text")), repeated):

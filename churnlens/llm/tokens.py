@@ -11,7 +11,7 @@ from array import array
 from functools import lru_cache
 
 VOCABULARY = "byte_bpe_50k.json"
-_MEMO_WORDS = 600_000
+_MEMO_WORDS = 200_000
 _MEMO_LETTERS = 40
 #: Letters below this one have been letters in every Unicode version.
 _KNOWN_LETTERS = "ɐ"

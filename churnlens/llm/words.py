@@ -36,6 +36,13 @@ def each_text(column: pa.Array) -> Iterator[str | None]:
     return (text.as_py() for text in column)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what is made of the texts of one batch stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def split_words(text: str | None, lower: bool = False) -> list[bytes]:
     """The words of a text in UTF-8; ``lower`` turns A-Z into a-z first. Null has no words."""
     data = (text or "").encode("utf-8", "surrogatepass")
