@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from churnlens.params import ReportParams
 from churnlens.sources.sessions import SESSION_SCHEMA, jdbc_session_options, source_filter
+from churnlens.sources.subscriptions import scan_subscribers, subscription_schema
 
 
 def test_jdbc_options_partition_on_start_date_and_push_the_filter():
@@ -37,3 +38,14 @@ def test_asset_id_of_digits_and_a_line_break_does_not_pass(spark):
 def test_empty_overrides_keep_the_parameters():
     params = ReportParams().with_overrides(grace_days=30, period_start=None, period_end="")
     assert params == ReportParams(grace_days=30)
+
+
+def test_numeric_ids_and_wide_flags_are_cast(spark, tmp_path):
+    spark.sql(
+        "SELECT 71L AS Customer_External_ID, 5 AS Subscription_ID, TIMESTAMP_NTZ'2026-01-02' AS Subscription_start_date, "
+        "0L AS non_commercial, 1L AS promo, 'churned' AS Subscription_type_gp_30, "
+        "DATE'2026-03-01' AS Subscription_calender_date_gp_30").write.parquet(f"{tmp_path}/export")
+    rows = scan_subscribers(spark, f"{tmp_path}/export", 30)
+    assert [(f.name, f.dataType) for f in rows.schema] == [(f.name, f.dataType) for f in subscription_schema([30])]
+    row = rows.first()
+    assert (row.Customer_External_ID, row.Subscription_ID, row.promo, row.daily_weekly_flag) == ("71", 5, 1, None)
