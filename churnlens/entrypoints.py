@@ -14,10 +14,10 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import followup
+from churnlens.operators import content, followup, retention
 from churnlens.operators import noview as noview_ops
 from churnlens.operators import viewing as viewing_ops
-from churnlens.params import DEFAULT_HISTORY_START, ReportParams
+from churnlens.params import DEFAULT_HISTORY_START, LATEST_MONTH, ReportParams
 from churnlens.plans import jobs
 from churnlens.plans.outputs import for_one_period
 from churnlens.plans.report import ChurnReport
@@ -25,11 +25,7 @@ from churnlens.plans.storage import inputs_tag, output_root
 from churnlens.sources import sessions as src_sessions
 from churnlens.sources import subscriptions as src_subs
 from churnlens.sources.tables import TablePaths, read_table
-from churnlens.streaming import load_sessions_stream
-
-
-#: The last month that the session log covers to the end with time left to see who returns.
-LATEST_MONTH = ReportParams("2026-10-01", "2026-10-31", 90)
+from churnlens.streaming import load_sessions_stream, update_playback_health
 
 
 def _paths(tables_dir: str) -> TablePaths:
@@ -290,12 +286,60 @@ def failure_devices(spark, tables_dir, params=None):
     return followup.failure_devices(report.loaded, report.no_viewing)
 
 
+# ---- content and retention (October 2026 by default) ---------------------------------------------
+def genre_viewing(spark, tables_dir, params=None):
+    """Play time by genre of churned customers against all other viewers."""
+    report = _report(spark, tables_dir, params or LATEST_MONTH)
+    return content.genre_viewing(report.cohort, report.loaded, read_table(spark, _paths(tables_dir).catalogue))
+
+
+def last_titles(spark, tables_dir, params=None):
+    """The titles after which churned customers watched nothing more."""
+    report = _report(spark, tables_dir, params or LATEST_MONTH)
+    return content.last_titles(report.cohort, report.loaded, read_table(spark, _paths(tables_dir).catalogue))
+
+
+def signup_retention(spark, tables_dir, params=None):
+    """Share of each month's new customers who still watch in later months."""
+    p = params or LATEST_MONTH
+    subscriptions = src_subs.scan_subscribers(spark, _paths(tables_dir).subscriptions)
+    return retention.signup_retention(subscriptions, usable_sessions(spark, tables_dir, p), p)
+
+
+def churn_risk(spark, tables_dir, params=None):
+    """Risk that each subscription whose term is ending churns."""
+    p = params or LATEST_MONTH
+    subscriptions = src_subs.scan_subscribers(spark, _paths(tables_dir).subscriptions, p.grace_days)
+    return retention.churn_risk(subscriptions, usable_sessions(spark, tables_dir, p), p)
+
+
+def playback_health(spark, tables_dir, params=None, output_dir=None):
+    """Bring the daily table of failed playback up to date with new session files."""
+    paths, root = _paths(tables_dir), output_root(spark, output_dir)
+    history = params.history_start if params else DEFAULT_HISTORY_START
+    tag = inputs_tag(paths.viewer_sessions, history)
+    return update_playback_health(
+        spark, paths.viewer_sessions, read_table(spark, paths.view_countries),
+        posixpath.join(root, "playback_health", tag), posixpath.join(root, "playback_health_checkpoint", tag), history)
+
+
 # ---- whole jobs ---------------------------------------------------------------------------------
 def churn_report(spark, tables_dir, params=None, output_dir=None):
     """Run the whole report for one period and write its metric rows."""
     return jobs.churn_report(spark, _paths(tables_dir), params or ReportParams(), output_dir)
 
 
+def report_change(spark, tables_dir, earlier=None, later=None, output_dir=None):
+    """Every report figure of two periods side by side (September and October 2026 by default)."""
+    return jobs.report_change(spark, _paths(tables_dir), earlier or ReportParams("2026-09-01", "2026-09-30", 90),
+                              later or LATEST_MONTH, output_dir)
+
+
+def export_check(spark, tables_dir, params=None, output_dir=None):
+    """Rows of the subscription export that would drop out of a report or distort it, by issue."""
+    return jobs.export_check(spark, _paths(tables_dir), (params or ReportParams()).grace_days, output_dir)
+
+
 def multi_period_report(spark, tables_dir, params=None, output_dir=None):
     """Run the report for every row of the report-periods table in one job."""
     history = params.history_start if params else DEFAULT_HISTORY_START

@@ -14,6 +14,9 @@ from churnlens.sources.subscriptions import check_grace_columns, grace_columns
 COHORT_COLUMNS = ["cid", "subscription_id", "sub_start", "churn_date", "last_login", "country",
                   "payment_method", "offer_type", "dir_indir"]
 PERIOD_KEYS = ["period_id", "period_end"]
+#: Subscriptions that reports are about: no exclusion flag set or unknown, and a customer id.
+ELIGIBLE = ("non_commercial != 1 AND daily_weekly_flag != 1 AND promo != 1 "
+            "AND Customer_External_ID IS NOT NULL AND trim(Customer_External_ID) NOT IN ('', 'null')")
 
 
 def periods_frame(spark: SparkSession, periods: Sequence[ReportPeriod]) -> DataFrame:
@@ -32,10 +35,8 @@ def period_bounds(periods: DataFrame) -> dict[int, tuple[dt.date, dt.date]]:
 
 def _eligible_filter(status_col: str, date_col: str, lo, hi) -> str:
     return (
-        f"non_commercial != 1 AND daily_weekly_flag != 1 AND promo != 1 "
-        f"AND {status_col} = 'churned' "
-        f"AND {date_col} >= DATE'{lo.isoformat()}' AND {date_col} <= DATE'{hi.isoformat()}' "
-        f"AND Customer_External_ID IS NOT NULL AND trim(Customer_External_ID) NOT IN ('', 'null')"
+        f"{ELIGIBLE} AND {status_col} = 'churned' "
+        f"AND {date_col} >= DATE'{lo.isoformat()}' AND {date_col} <= DATE'{hi.isoformat()}'"
     )
 
 

@@ -11,10 +11,12 @@ from __future__ import annotations
 import os
 from string import Template
 
-from churnlens.params import ReportParams
+from churnlens.params import LATEST_MONTH, ReportParams
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "operators", "sql")
 SHARED_VIEWS = "report_views"
+#: Figures that describe the latest month unless told otherwise.
+OF_LATEST_MONTH = {"genre_viewing", "last_titles", "signup_retention"}
 
 
 def oracle_names() -> list[str]:
@@ -29,7 +31,7 @@ def _read(name: str) -> str:
 
 def oracle_sql(name: str, params: ReportParams | None = None) -> str:
     """The reference SQL of ``name`` with the report parameters filled in."""
-    p = params or ReportParams()
+    p = params or (LATEST_MONTH if name in OF_LATEST_MONTH else ReportParams())
     values = {
         "start": p.period_start.isoformat(),
         "end": p.period_end.isoformat(),

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions import labels
+from churnlens.operators.export_check import affected_rows, issue_counts
 from churnlens.params import DEFAULT_HISTORY_START, ReportParams, ReportPeriod
 from churnlens.plans.outputs import METRIC_COLUMNS, REPORT_SECTIONS, metric_rows
 from churnlens.plans.report import ChurnReport
 from churnlens.plans.storage import inputs_tag, output_root, write_replacing
 from churnlens.sources.subscriptions import available_graces, scan_subscribers
-from churnlens.sources.tables import TablePaths, read_report_periods
+from churnlens.sources.tables import TablePaths, read_report_periods, read_table
 
 
 #: Grace lengths that the comparison of one period covers.
@@ -51,6 +52,17 @@ def period_file_tag(period: ReportPeriod) -> str:
     return e.strftime("%b%Y") if full else f"{s:%Y%m%d}-{e:%Y%m%d}"
 
 
+def _check_reportable(report: ChurnReport, periods: Sequence[ReportPeriod]) -> None:
+    """Fail when a period has no churned customers, or none who tried to watch and failed."""
+    found = {r["period_id"]: r for r in report.zero_split.select("period_id", "total", "failed").collect()}
+    for p in periods:
+        counts = found.get(p.period_id)
+        if counts is None or counts["total"] == 0:
+            raise ValueError(f"No churned customers found for {p.start} to {p.end} ({p.grace_days}-day grace period).")
+        if counts["failed"] == 0:
+            raise ValueError(f"Nobody in the no-viewing group tried and failed for {p.start} to {p.end}.")
+
+
 def churn_report(
     spark: SparkSession,
     paths: TablePaths,
@@ -67,14 +79,8 @@ def churn_report(
     report = ChurnReport.single(spark, paths, params, durable=True)
     kept = _persist_core(report)
     try:
-        z = report.zero_split.select("total", "failed").first()
-        if z is None or z["total"] == 0:
-            raise ValueError(
-                f"No churned customers found for {period.start} to {period.end} ({period.grace_days}-day grace period).")
-        if z["failed"] == 0:
-            raise ValueError(
-                f"Nobody in the no-viewing group tried and failed for {period.start} to {period.end}.")
-        path = posixpath.join(output_root(spark, output_dir), "metrics", inputs_tag(paths, params.history_start),
+        _check_reportable(report, [period])
+        path = posixpath.join(output_root(spark, output_dir), "metrics", inputs_tag(paths.names(), params.history_start),
                               f"{period_file_tag(period)}_grace{period.grace_days}")
         written = write_replacing(all_metric_rows(report).drop("period_id").repartition(1), path)
     finally:
@@ -84,6 +90,37 @@ def churn_report(
     return written.select(*METRIC_COLUMNS)
 
 
+def report_change(spark: SparkSession, paths: TablePaths, earlier: ReportParams, later: ReportParams,
+                  output_dir: str | None = None) -> DataFrame:
+    """Every figure of the reports of two periods side by side, from one load of the tables.
+
+    A figure that only one report has is null on the other side. Grace length and history start are those of
+    ``later``. Fails like :func:`churn_report` when one of the two reports would. Replaced on a rerun.
+    """
+    periods = [ReportPeriod(n, p.period_start, p.period_end, later.grace_days) for n, p in enumerate((earlier, later))]
+    report = ChurnReport.from_tables(spark, paths, periods, later.history_start, durable=True)
+    kept = _persist_core(report)
+    try:
+        _check_reportable(report, periods)
+        sides = (F.max(F.when(F.col("period_id") == n, F.col("value"))).alias(side)
+                 for n, side in enumerate(("earlier", "later")))
+        rows = all_metric_rows(report).groupBy("section", "key1", "key2", "measure").agg(*sides)
+        path = posixpath.join(output_root(spark, output_dir), "changes", inputs_tag(paths.names(), later.history_start),
+                              f"{'-'.join(map(period_file_tag, periods))}_grace{later.grace_days}")
+        return write_replacing(rows.withColumn("change", F.col("later") - F.col("earlier")).coalesce(1), path)
+    finally:
+        for f in kept:
+            f.unpersist()
+        report.release()
+
+
+def export_check(spark: SparkSession, paths: TablePaths, grace_days: int, output_dir: str | None = None) -> DataFrame:
+    """Issues of a subscription export; the affected rows are written to a quarantine table."""
+    export = read_table(spark, paths.subscriptions)
+    path = posixpath.join(output_root(spark, output_dir), "quarantine", inputs_tag(paths.names()), f"grace{grace_days}")
+    return issue_counts(write_replacing(affected_rows(export, grace_days), path), export)
+
+
 def multi_period_report(
     spark: SparkSession,
     paths: TablePaths,
@@ -102,7 +139,7 @@ def multi_period_report(
     report = ChurnReport.from_tables(spark, paths, periods, history_start, durable=True)
     usable = report.zero_split.where((F.col("total") > 0) & (F.col("failed") > 0)).select("period_id")
     rows = all_metric_rows(report).join(usable, "period_id", "left_semi")
-    path = posixpath.join(output_root(spark, output_dir), "metrics_by_period", inputs_tag(paths, history_start))
+    path = posixpath.join(output_root(spark, output_dir), "metrics_by_period", inputs_tag(paths.names(), history_start))
     written = write_replacing(rows.repartition("period_id"), path, partition_by="period_id")
     report.release()
     return written.select(
@@ -163,7 +200,7 @@ def customer_facts(spark: SparkSession, paths: TablePaths, params: ReportParams,
     """Write the customer fact table of one period (replaced on rerun) and return it."""
     period = params.period
     report = ChurnReport.single(spark, paths, params, durable=True)
-    path = posixpath.join(output_root(spark, output_dir), "customer_facts", inputs_tag(paths, params.history_start),
+    path = posixpath.join(output_root(spark, output_dir), "customer_facts", inputs_tag(paths.names(), params.history_start),
                           f"{period_file_tag(period)}_grace{period.grace_days}")
     written = write_replacing(customer_fact_frame(report).select(*CUSTOMER_FACT_COLUMNS), path)
     report.release()
@@ -189,6 +226,6 @@ def period_dim(report_periods: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "all_metric_rows", "churn_report", "multi_period_report", "multi_grace_report", "period_trend",
-    "customer_facts", "customer_fact_frame", "period_dim", "period_file_tag",
+    "all_metric_rows", "churn_report", "report_change", "export_check", "multi_period_report",
+    "multi_grace_report", "period_trend", "customer_facts", "customer_fact_frame", "period_dim", "period_file_tag",
 ]

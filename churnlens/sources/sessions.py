@@ -33,8 +33,10 @@ def day_start(day: dt.date | str) -> str:
     return f"TIMESTAMP_NTZ'{as_date(day).isoformat()} 00:00:00'"
 
 
-def read_sessions(spark: SparkSession, path: str) -> DataFrame:
-    """Raw session log with its declared schema (no filter)."""
+def read_sessions(spark: SparkSession, path: str | DataFrame) -> DataFrame:
+    """Raw session log with its declared schema (no filter), from a path or as loaded by the caller."""
+    if isinstance(path, DataFrame):
+        return path.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in SESSION_SCHEMA))
     return spark.read.schema(SESSION_SCHEMA).parquet(path)
 
 
@@ -71,7 +73,7 @@ def source_filter(
 
 def scan_sessions(
     spark: SparkSession,
-    path: str,
+    path: str | DataFrame,
     view_countries: DataFrame,
     period_end: dt.date | str | None,
     history_start: dt.date | str = DEFAULT_HISTORY_START,

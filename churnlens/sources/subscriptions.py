@@ -64,15 +64,16 @@ def subscription_schema(graces: list[int]) -> T.StructType:
     return T.StructType(fields)
 
 
-def scan_subscribers(spark: SparkSession, path: str, grace_days: int | list[int] | None = None) -> DataFrame:
-    """Read the export with the column types of ``subscription_schema``.
+def scan_subscribers(spark: SparkSession, path: str | DataFrame, grace_days: int | list[int] | None = None) -> DataFrame:
+    """The export at a path, or as loaded by the caller, with the column types of ``subscription_schema``.
 
     Columns stored in another type, such as numeric customer ids or flags written as bigint, are cast.
 
     The file footers are read first (no rows) to learn which grace pairs exist; a requested grace
     whose pair is missing fails here, before any row is read. All existing pairs are kept.
     """
-    stored = spark.read.parquet(path).schema
+    loaded = path if isinstance(path, DataFrame) else None
+    stored = (loaded or spark.read.parquet(path)).schema
     columns = stored.names
     wanted = [] if grace_days is None else ([grace_days] if isinstance(grace_days, int) else list(grace_days))
     for g in wanted:
@@ -80,7 +81,7 @@ def scan_subscribers(spark: SparkSession, path: str, grace_days: int | list[int]
     schema = subscription_schema(available_graces(columns))
     types = {field.name.lower(): field.dataType for field in stored}
     declared = T.StructType([T.StructField(f.name, types.get(f.name.lower(), f.dataType)) for f in schema])
-    return spark.read.schema(declared).parquet(path).select(
+    return (loaded or spark.read.schema(declared).parquet(path)).select(
         *(F.col(f.name) if declared[f.name].dataType == f.dataType else F.col(f.name).cast(f.dataType) for f in schema))
 
 

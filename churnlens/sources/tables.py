@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class TablePaths:
-    """Paths of the six input tables. ``from_folder`` expects ``<name>.parquet`` inside one folder."""
+    """Where the input tables are. ``from_folder`` expects ``<name>.parquet`` inside one folder.
 
-    subscriptions: str
-    viewer_sessions: str
+    ``subscriptions`` and ``viewer_sessions`` may also be DataFrames that the caller has loaded, from a
+    database for instance; they pass the same filters as tables read from a path.
+    """
+
+    subscriptions: str | DataFrame
+    viewer_sessions: str | DataFrame
     view_countries: str
     payment_methods: str
     error_causes: str
     report_periods: str
+    catalogue: str | None = None
 
     @classmethod
     def from_folder(cls, folder: str) -> "TablePaths":
@@ -26,7 +31,12 @@ class TablePaths:
             return os.path.join(folder, f"{name}.parquet")
 
         return cls(p("subscriptions"), p("viewer_sessions"), p("view_countries"), p("payment_methods"),
-                   p("error_causes"), p("report_periods"))
+                   p("error_causes"), p("report_periods"), p("catalogue"))
+
+    def names(self) -> list[str]:
+        """What tells these tables from others: each path, or a hash of a loaded table's plan."""
+        tables = (getattr(self, f.name) for f in fields(self))
+        return [f"loaded-{t.semanticHash()}" if isinstance(t, DataFrame) else str(t) for t in tables]
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Structured Streaming loaders."""
 
+from churnlens.streaming.playback_health import playback_health, update_playback_health
 from churnlens.streaming.session_load import load_sessions_stream, session_stream
 
-__all__ = ["load_sessions_stream", "session_stream"]
+__all__ = ["load_sessions_stream", "playback_health", "session_stream", "update_playback_health"]

@@ -8,7 +8,8 @@ import os
 
 import duckdb
 
-TABLES = ["subscriptions", "viewer_sessions", "view_countries", "payment_methods", "error_causes", "report_periods"]
+TABLES = ["subscriptions", "viewer_sessions", "view_countries", "payment_methods", "error_causes", "report_periods",
+          "catalogue"]
 
 
 def duckdb_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
