@@ -49,10 +49,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """The stored documents: id, start (ids of all documents before it), n and ids."""
     stored = spark.read.schema("id long, file int, begin long, n int, ids array<int>").orc(folder)
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per file, numbered in document order.
+    # One row per file, numbered in document order: no more rows than the write had tasks, so they are
+    # sent to every reader and the ids stay where they are read.
     files = stored.groupBy("file").agg(F.sum("n").alias("size")).select(
         "file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
-    return stored.join(files, "file").select("id", (F.col("base") + F.col("begin")).alias("start"), "n", "ids")
+    return stored.join(F.broadcast(files), "file").select("id", (F.col("base") + F.col("begin")).alias("start"), "n", "ids")
 
 
 def with_checksums(stored: DataFrame) -> DataFrame:
