@@ -38,8 +38,10 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     # Ranks are counted within each task here, and across tasks below, so no length meets in one task.
+    # A piece is a few numbers, so they are written as one file per core and not one per part of the texts.
     pieces = kept(texts.mapInArrow(
-        _cutter(vocabulary_file(vocabulary), capacity, end_id), f"{_PIECES}, task int, nth long"))
+        _cutter(vocabulary_file(vocabulary), capacity, end_id), f"{_PIECES}, task int, nth long"
+    ).repartition(docs.sparkSession.sparkContext.defaultParallelism))
     counts = pieces.groupBy("length", "task").count()
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select("length", "task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("base"))
