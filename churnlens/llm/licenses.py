@@ -65,7 +65,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Passages that hold at least 80 % of the five-word shingles of a template.
 
     Returns (id, license, start_word, n_words, containment), the passage counted in words of the text. Case
-    and punctuation around words don't matter. A template of five words or fewer must occur whole. A text
+    and punctuation around words don't matter, nor do words of punctuation only, such as comment signs. A template of five words or fewer must occur whole. A text
     may hold several notices, also of one license; null, empty and short texts hold none. Rows that repeat
     an id each give their own passages. Other columns are ignored.
     """
@@ -76,7 +76,10 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             rows = []
             for at in range(0, batch.num_rows, 500):
                 ids, texts = (batch.column(c)[at : at + 500].to_pylist() for c in ("id", "text"))
-                rows += [(ids[nth], *passage) for nth, *passage in scanner.passages([_hashes(t) for t in texts])]
+                words, places = zip(*map(_plain_words, texts))
+                for nth, name, first, last, share in scanner.passages([run_hashes(w, SHINGLE_WORDS) for w in words]):
+                    start, end = places[nth][[first, last]].tolist()
+                    rows.append((ids[nth], name, start, end - start + 1, share))
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, kind) for x, kind in zip(columns, (
@@ -99,11 +102,19 @@ class _PlainWords(dict):
 
 
 _PLAIN = _PlainWords()
+_NOTHING = np.uint64(xxhash.xxh3_64_intdigest(b""))
 
 
-def _hashes(text: str | None) -> np.ndarray:
+def _plain_words(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words that are more than punctuation, and the place of each among all words."""
     words = split_words(text)
-    return run_hashes(np.fromiter(map(_PLAIN.__getitem__, words), np.uint64, len(words)), SHINGLE_WORDS)
+    hashes = np.fromiter(map(_PLAIN.__getitem__, words), np.uint64, len(words))
+    places = np.flatnonzero(hashes != _NOTHING)
+    return hashes[places], places
+
+
+def _hashes(text: str) -> np.ndarray:
+    return run_hashes(_plain_words(text)[0], SHINGLE_WORDS)
 
 
 def _window_keys(shingles: np.ndarray) -> dict[int, np.ndarray]:
@@ -150,7 +161,7 @@ class _Templates:
                                      for length, keys in found.items()})
 
     def passages(self, texts: list[np.ndarray]) -> Iterator[tuple[int, str, int, int, float]]:
-        """(text, license, first word, words, containment) in the shingles of several texts."""
+        """(text, license, first word, last word, containment) in the shingles of several texts."""
         ends = np.cumsum([len(text) for text in texts])
         keys = _window_keys(np.concatenate([*texts, np.empty(0, np.uint64)]))
         hits = set()
@@ -185,4 +196,4 @@ class _Templates:
             share = len(np.unique(text[inside])) / len(np.unique(template))
             if share >= CONTAINMENT:
                 done[nth, number] = int(inside[-1]) + 1
-                yield nth, self.names[number], int(inside[0]), int(inside[-1] - inside[0]) + SHINGLE_WORDS, share
+                yield nth, self.names[number], int(inside[0]), int(inside[-1]) + SHINGLE_WORDS - 1, share

@@ -6,6 +6,7 @@ The texts are made up: random words, copies with a few changed words, shared pas
 from __future__ import annotations
 
 import random
+import textwrap
 import zlib
 from array import array
 
@@ -193,6 +194,17 @@ def test_license_notices_are_found_where_they_stand(spark, texts):
     assert all(r.doc_id < 100 for r in found)
 
 
+@pytest.mark.parametrize("sign", ["#", "*", "//", "--"])
+def test_license_notices_are_found_in_comments(spark, sign):
+    rows, want = [], set()
+    for i, name in enumerate(["Apache-2.0 notice", "MIT text", "GPL notice", "ISC text"]):
+        lines = [f"{sign} {line}" for line in textwrap.wrap(TEMPLATES[name], 72)]
+        rows.append((i, "\n".join(["import os", sign, *lines, sign, "x = 1"])))
+        want.add((i, name, 4, len(" ".join(lines).split()) - 1, 1.0))
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert want <= {tuple(r) for r in found}
+
+
 def test_empty_tables_and_repeated_rows(spark, docs, scratch):
     empty = docs.limit(0)
     assert near_duplicates(empty).count() == remove_repeats(empty).count() == pack_documents(empty).count() == 0
