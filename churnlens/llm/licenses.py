@@ -144,21 +144,22 @@ def _window_keys(shingles: np.ndarray) -> dict[int, np.ndarray]:
 class _Templates:
     names: list[str]
     shingles: list[np.ndarray]
-    #: By window length: sorted band hashes, and the template of each.
+    #: By window length: sorted band hashes, and the template of each. Templates may share a hash.
     bands: dict[int, tuple[np.ndarray, np.ndarray]]
 
     @classmethod
     def of(cls, templates: Mapping[str, str]) -> _Templates:
         names = [name for name, text in templates.items() if len(_hashes(text))]
         shingles = [_hashes(templates[name]) for name in names]
-        found: dict[int, dict[int, int]] = {}
+        found: dict[int, set[tuple[int, int]]] = {}
         for number, own in enumerate(shingles):
             length = max(w for w in SHORT_WINDOWS + WINDOWS if w <= len(own))
             for start in range(len(own) - length + 1):
                 for key in _window_keys(own[start : start + length])[length][0].tolist():
-                    found.setdefault(length, {}).setdefault(key, number)
-        return cls(names, shingles, {length: (np.array(sorted(keys), np.uint64), np.array([keys[k] for k in sorted(keys)]))
-                                     for length, keys in found.items()})
+                    found.setdefault(length, set()).add((key, number))
+        bands = {length: tuple(zip(*sorted(pairs))) for length, pairs in found.items()}
+        return cls(names, shingles, {length: (np.array(keys, np.uint64), np.array(owners))
+                                     for length, (keys, owners) in bands.items()})
 
     def passages(self, texts: list[np.ndarray]) -> Iterator[tuple[int, str, int, int, float]]:
         """(text, license, first word, last word, containment) in the shingles of several texts."""
@@ -170,12 +171,13 @@ class _Templates:
             likely[known >> np.uint64(48)] = True
             window, band = np.nonzero(likely[keys[length] >> np.uint64(48)])
             asked = keys[length][window, band]
-            place = np.minimum(np.searchsorted(known, asked), len(known) - 1)
-            real = known[place] == asked
-            starts = window[real] * max(1, length // 4)
-            hits |= set(zip(owner[place[real]].tolist(), starts.tolist()))
+            first = np.searchsorted(known, asked)
+            count = np.searchsorted(known, asked, "right") - first
+            starts = np.repeat(window * max(1, length // 4), count)
+            owners = owner[np.repeat(first - np.cumsum(count) + count, count) + np.arange(len(starts))].tolist()
+            hits |= set(zip(owners, starts.tolist()))
             # A window may begin in one text and hold the beginning of the next.
-            hits |= set(zip(owner[place[real]].tolist(), (starts + length - 1).tolist()))
+            hits |= set(zip(owners, (starts + length - 1).tolist()))
         done: dict[tuple[int, int], int] = {}
         for number, start in sorted(hits):
             nth = int(np.searchsorted(ends, start, "right"))

@@ -205,6 +205,13 @@ def test_license_notices_are_found_in_comments(spark, sign):
     assert want <= {tuple(r) for r in found}
 
 
+def test_templates_that_share_all_windows_are_all_found(spark, texts):
+    words = str(texts[20]).split() * 3
+    templates = {"long": " ".join(words[:14]), "start": " ".join(words[:10]), "same": " ".join(words[:14])}
+    found = find_licenses(spark.createDataFrame([(1, " ".join(words[:14]))], "doc_id long, text string"), templates=templates)
+    assert {(r.license, r.n_words) for r in found.collect()} == {("long", 14), ("start", 10), ("same", 14)}
+
+
 def test_empty_tables_and_repeated_rows(spark, docs, scratch):
     empty = docs.limit(0)
     assert near_duplicates(empty).count() == remove_repeats(empty).count() == pack_documents(empty).count() == 0
