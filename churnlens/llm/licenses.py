@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -77,7 +77,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             for at in range(0, batch.num_rows, 500):
                 ids, texts = (batch.column(c)[at : at + 500].to_pylist() for c in ("id", "text"))
                 words, places = zip(*map(_plain_words, texts))
-                for nth, name, first, last, share in scanner.passages([run_hashes(w, SHINGLE_WORDS) for w in words]):
+                for nth, name, first, last, share in scanner.passages(words):
                     start, end = places[nth][[first, last]].tolist()
                     rows.append((ids[nth], name, start, end - start + 1, share))
             columns = list(zip(*rows)) or [[]] * 5
@@ -146,9 +146,16 @@ class _Templates:
     shingles: list[np.ndarray]
     #: By window length: sorted band hashes, and the template of each. Templates may share a hash.
     bands: dict[int, tuple[np.ndarray, np.ndarray]]
+    #: By number of words: templates shorter than a shingle, by the hash of all their words.
+    short: dict[int, dict[int, list[str]]]
 
     @classmethod
     def of(cls, templates: Mapping[str, str]) -> _Templates:
+        short: dict[int, dict[int, list[str]]] = {}
+        for name, text in templates.items():
+            words, _ = _plain_words(text)
+            if 0 < len(words) < SHINGLE_WORDS:
+                short.setdefault(len(words), {}).setdefault(int(run_hashes(words, len(words))[0]), []).append(name)
         names = [name for name, text in templates.items() if len(_hashes(text))]
         shingles = [_hashes(templates[name]) for name in names]
         found: dict[int, set[tuple[int, int]]] = {}
@@ -159,10 +166,12 @@ class _Templates:
                     found.setdefault(length, set()).add((key, number))
         bands = {length: tuple(zip(*sorted(pairs))) for length, pairs in found.items()}
         return cls(names, shingles, {length: (np.array(keys, np.uint64), np.array(owners))
-                                     for length, (keys, owners) in bands.items()})
+                                     for length, (keys, owners) in bands.items()}, short)
 
-    def passages(self, texts: list[np.ndarray]) -> Iterator[tuple[int, str, int, int, float]]:
-        """(text, license, first word, last word, containment) in the shingles of several texts."""
+    def passages(self, words: Sequence[np.ndarray]) -> Iterator[tuple[int, str, int, int, float]]:
+        """(text, license, first word, last word, containment) in the word hashes of several texts."""
+        yield from self._short_passages(words)
+        texts = [run_hashes(own, SHINGLE_WORDS) for own in words]
         ends = np.cumsum([len(text) for text in texts])
         keys = _window_keys(np.concatenate([*texts, np.empty(0, np.uint64)]))
         hits = set()
@@ -199,3 +208,20 @@ class _Templates:
             if share >= CONTAINMENT:
                 done[nth, number] = int(inside[-1]) + 1
                 yield nth, self.names[number], int(inside[0]), int(inside[-1]) + SHINGLE_WORDS - 1, share
+
+    def _short_passages(self, words: Sequence[np.ndarray]) -> Iterator[tuple[int, str, int, int, float]]:
+        ends = np.cumsum([len(own) for own in words])
+        joined = np.concatenate(words)
+        for length, known in self.short.items():
+            runs = run_hashes(joined, length)
+            likely = np.zeros(1 << 16, bool)
+            likely[np.array(list(known), np.uint64) >> np.uint64(48)] = True
+            places = np.flatnonzero(likely[runs >> np.uint64(48)])
+            done: dict[tuple[int, int], int] = {}
+            for start, key in zip(places.tolist(), runs[places].tolist()):
+                nth = int(np.searchsorted(ends, start, "right"))
+                if key in known and start + length <= ends[nth] and start >= done.get((nth, key), 0):
+                    done[nth, key] = start + length
+                    start -= int(ends[nth]) - len(words[nth])
+                    for name in known[key]:
+                        yield nth, name, start, start + length - 1, 1.0

@@ -212,6 +212,14 @@ def test_templates_that_share_all_windows_are_all_found(spark, texts):
     assert {(r.license, r.n_words) for r in found.collect()} == {("long", 14), ("start", 10), ("same", 14)}
 
 
+def test_short_templates_occur_whole(spark):
+    templates = {"all": "All rights reserved.", "also": "all rights reserved", "one": "Copyleft", "none": "--"}
+    texts = ["(c) X. All rights -- reserved. all RIGHTS reserved", "all rights", "reserved copyleft", None, "all rights reserve"]
+    found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), templates=templates)
+    assert sorted(map(tuple, found.collect())) == [
+        (0, "all", 2, 4, 1.0), (0, "all", 6, 3, 1.0), (0, "also", 2, 4, 1.0), (0, "also", 6, 3, 1.0), (2, "one", 1, 1, 1.0)]
+
+
 def test_empty_tables_and_repeated_rows(spark, docs, scratch):
     empty = docs.limit(0)
     assert near_duplicates(empty).count() == remove_repeats(empty).count() == pack_documents(empty).count() == 0
