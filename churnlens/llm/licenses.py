@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.words import run_hashes, split_words
 
-#: Public license notices and license texts.
+#: Public license notices and license texts. Of long texts, a part that every copy holds.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0 notice": (
@@ -46,7 +46,85 @@ TEMPLATES = {
     "ISC text": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    "0BSD text": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        'hereby granted. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS '
+        "SOFTWARE"),
+    "Apache-2.0 text": (
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, "
+        "REPRODUCTION, AND DISTRIBUTION"),
+    "BSD text": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met: Redistributions of source code must retain the above copyright notice, this "
+        "list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above "
+        "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+        "materials provided with the distribution."),
+    "BSD-3-Clause text": (
+        "nor the names of its contributors may be used to endorse or promote products derived from this software "
+        "without specific prior written permission."),
+    # Of the notices of the GNU licenses, the part that tells license and version apart.
+    "GPL-2.0 notice": (
+        "under the terms of the GNU General Public License as published by the Free Software Foundation; either "
+        "version 2 of the License"),
+    "GPL-2.0-only notice": "GNU General Public License version 2 as published by the Free Software Foundation",
+    "LGPL-2.1 notice": (
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either "
+        "version 2.1 of the License"),
+    "LGPL-3.0 notice": (
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either "
+        "version 3 of the License"),
+    "AGPL-3.0 notice": (
+        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either "
+        "version 3 of the License"),
+    "GNU license text": (
+        "Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not "
+        "allowed."),
+    "GFDL notice": (
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+        "Documentation License"),
+    "MPL-2.0 notice": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at"),
+    "Unlicense text": (
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+        "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, "
+        "for any purpose, commercial or non-commercial, and by any means."),
+    "Zlib text": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+        "to alter it and redistribute it freely, subject to the following restrictions"),
+    "CC0-1.0 notice": "has waived all copyright and related or neighboring rights to",
+    "BSL-1.0 notice": "under the Boost Software License, Version 1.0.",
+    "OFL-1.1 notice": "under the SIL Open Font License, Version 1.1.",
+}
+#: The usual short ways to name a license.
+_WORDINGS = {
+    "MIT": ("under the MIT License", "under MIT License", "terms of the MIT License", "is MIT licensed",
+            "The MIT License (MIT)"),
+    "Apache": ("under the Apache License", "terms of the Apache License", "under the Apache 2.0 License", "under Apache 2.0"),
+    "BSD": ("under the BSD License", "under a BSD License", "under a BSD-style License", "terms of the BSD License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License"),
+    "GPL": ("under the GNU General Public License", "terms of the GNU General Public License", "under the GPL",
+            "under the GNU GPL", "under the GPLv2", "under the GPLv3"),
+    "LGPL": ("GNU Lesser General Public License", "under the LGPL", "under the GNU LGPL"),
+    "AGPL": ("GNU Affero General Public License", "under the AGPL", "under the AGPLv3"),
+    "MPL": ("under the Mozilla Public License", "terms of the Mozilla Public License", "under the MPL"),
+    "EPL": ("under the Eclipse Public License", "terms of the Eclipse Public License"),
+    "ISC": ("under the ISC License",),
+    "Unlicense": ("under the Unlicense",),
+    "CC0": ("CC0 1.0 Universal", "under CC0"),
+    "CC-BY": ("Creative Commons Attribution", "CC BY 4.0", "CC BY 3.0", "CC-BY-4.0"),
+    "CC-BY-SA": ("Creative Commons Attribution-ShareAlike", "CC BY-SA", "CC-BY-SA-4.0"),
+    "CC-BY-NC": ("Creative Commons Attribution-NonCommercial", "CC BY-NC", "CC-BY-NC-4.0"),
+    "CC-BY-ND": ("Creative Commons Attribution-NoDerivatives", "CC BY-ND"),
+    "CC-BY-NC-SA": ("Creative Commons Attribution-NonCommercial-ShareAlike", "CC BY-NC-SA"),
+    "CC-BY-NC-ND": ("Creative Commons Attribution-NonCommercial-NoDerivatives", "CC BY-NC-ND"),
 }
+_SPDX = ("MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", "GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later",
+         "GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later", "LGPL-2.1-or-later", "LGPL-3.0-or-later", "AGPL-3.0-only",
+         "AGPL-3.0-or-later", "Unlicense", "CC0-1.0")
+TEMPLATES |= {f"{name} wording {nth}": text for name, texts in _WORDINGS.items() for nth, text in enumerate(texts, 1)}
+TEMPLATES |= {f"{name} identifier": f"SPDX-License-Identifier: {name}" for name in _SPDX}
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 #: Window lengths in shingles. Short ones start everywhere and must match in every shingle; longer ones start
@@ -66,7 +144,8 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Returns (id, license, start_word, n_words, containment), the passage counted in words of the text. Case
     and punctuation around words don't matter, nor do words of punctuation only, such as comment signs. A template of five words or fewer must occur whole. A text
-    may hold several notices, also of one license; null, empty and short texts hold none. Rows that repeat
+    may hold several notices, also of one license. A passage that several templates fit, such as a notice with
+    a shorter wording inside or those of close relatives, gives a row for each; null, empty and short texts hold none. Rows that repeat
     an id each give their own passages. Other columns are ignored.
     """
     scanner = _Templates.of(templates)

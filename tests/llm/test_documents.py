@@ -205,6 +205,33 @@ def test_license_notices_are_found_in_comments(spark, sign):
     assert want <= {tuple(r) for r in found}
 
 
+@pytest.mark.parametrize(("text", "license"), [
+    ("This project is licensed under the MIT License - see LICENSE", "MIT"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+     "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
+     "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+     "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+     "with the distribution.", "BSD"),
+    ("subject to the terms of the Mozilla Public License, v. 2.0.", "MPL"),
+    ("the GNU Lesser General Public License", "LGPL"),
+    ("the GNU Affero General Public License", "AGPL"),
+    ("under a Creative Commons Attribution 4.0 International License", "CC-BY"),
+    ("Text is available under CC BY-SA 3.0", "CC-BY-SA"),
+    ("# SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0-only"),
+    ("This is free software, released under the Unlicense.", "Unlicense"),
+])
+def test_common_licenses_are_known(spark, text, license):
+    found = find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert license in {r.license.split()[0] for r in found}
+
+
+def test_versions_of_a_notice_are_told_apart(spark):
+    names = ["GPL-2.0 notice", "LGPL-2.1 notice", "LGPL-3.0 notice", "AGPL-3.0 notice"]
+    rows = [(i, f"you can modify it {TEMPLATES[name]}, or (at your option) any later version.") for i, name in enumerate(names)]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).where("license like '%notice'").collect()
+    assert {(r.doc_id, r.license) for r in found} == set(enumerate(names))
+
+
 def test_templates_that_share_all_windows_are_all_found(spark, texts):
     words = str(texts[20]).split() * 3
     templates = {"long": " ".join(words[:14]), "start": " ".join(words[:10]), "same": " ".join(words[:14])}
