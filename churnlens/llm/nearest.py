@@ -2,7 +2,8 @@
 
 A graph is stored as flat arrays of neighbours. The upper layers hold ever fewer vectors and lead a search
 close to its target; the bottom layer holds all of them. Every query searches every shard, and the nearest
-finds of all shards are its answer.
+finds of all shards are its answer. Equal vectors stand in a graph once, with as many of their ids as an answer
+can hold.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ SHARD_ROWS = 4096
 NEIGHBOURS = 16
 BEAM = 160
 QUERY_BLOCK = 512
-_INDEX = "shard long, ids binary, vectors binary, sizes array<int>, neighbours binary"
+_INDEX = "shard long, ids binary, counts binary, vectors binary, sizes array<int>, neighbours binary"
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: str = "embedding", *,
@@ -36,11 +37,14 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, id_col: str = "vec_id"
     rows = vectors.where(F.col(id_col).isNotNull() & comparable(vector_col)).select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("asks"))
-    count, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
-    shards, blocks = -(-count // shard_rows) or 1, -(-asking // QUERY_BLOCK) or 1
+    # A vector's own id may be among the smallest, so one more than k.
+    place = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
+    distinct = kept(rows.select("id", "vector").withColumn("place", place).where(F.col("place") <= k + 1)
+                    .groupBy("vector").agg(F.sort_array(F.collect_set("id")).alias("ids")))
+    shards, blocks = -(-distinct.count() // shard_rows) or 1, -(-rows.where("asks").count() // QUERY_BLOCK) or 1
     index = kept(
-        rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"))
-        .agg(F.collect_list(F.struct("id", "vector")).alias("members")).mapInArrow(_built, _INDEX))
+        distinct.groupBy(F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(shards)).alias("shard"))
+        .agg(F.collect_list(F.struct("ids", "vector")).alias("members")).mapInArrow(_built, _INDEX))
     queries = rows.where("asks").groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(
         F.collect_list(F.struct("id", "vector")).alias("queries"))
     found = (
@@ -129,15 +133,17 @@ def _built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(batch.num_rows):
             members = batch.column("members")[at].values
-            ids, points = members.field(0).to_numpy(), matrix(members.field(1))
-            order = np.random.default_rng(0).permutation(np.argsort(ids))
-            points = points[order]
+            ids, points = members.field(0), matrix(members.field(1))
+            first = ids.flatten().to_numpy()[np.cumsum(ids.value_lengths()) - ids.value_lengths()]
+            order = np.random.default_rng(0).permutation(np.argsort(first))
+            ids, points = ids.take(pa.array(order)), points[order]
             layers = layered_graph(points)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("shard")[at : at + 1], pa.array([ids[order].tobytes()]), pa.array([points.tobytes()]),
+                [batch.column("shard")[at : at + 1], pa.array([ids.flatten().to_numpy().tobytes()]),
+                 pa.array([ids.value_lengths().to_numpy().tobytes()]), pa.array([points.tobytes()]),
                  pa.array([[len(x) for x in layers]], pa.list_(pa.int32())),
                  pa.array([b"".join(x.tobytes() for x in layers)])],
-                ["shard", "ids", "vectors", "sizes", "neighbours"])
+                ["shard", "ids", "counts", "vectors", "sizes", "neighbours"])
 
 
 def _searched(k: int, beam: int):
@@ -145,7 +151,9 @@ def _searched(k: int, beam: int):
         for batch in batches:
             for at in range(batch.num_rows):
                 ids = np.frombuffer(batch.column("ids")[at].as_buffer(), np.int64)
-                points = np.frombuffer(batch.column("vectors")[at].as_buffer(), np.float64).reshape(len(ids), -1)
+                counts = np.frombuffer(batch.column("counts")[at].as_buffer(), np.int32)
+                starts = np.cumsum(counts) - counts
+                points = np.frombuffer(batch.column("vectors")[at].as_buffer(), np.float64).reshape(len(counts), -1)
                 links = np.frombuffer(batch.column("neighbours")[at].as_buffer(), np.int32).reshape(-1, 3 * NEIGHBOURS)
                 layers = np.split(links, np.cumsum(batch.column("sizes")[at].as_py())[:-1])
                 asked = batch.column("queries")[at].values
@@ -153,13 +161,25 @@ def _searched(k: int, beam: int):
                 found = search(points, layers, queries, max(beam, k + 1))
                 rows = np.repeat(np.arange(len(names)), found.shape[1])
                 found = found.ravel()
-                keep = (found >= 0) & (ids[found] != names[rows])
-                rows, found = rows[keep], found[keep]
+                rows, found = rows[found >= 0], found[found >= 0]
                 score = np.sqrt(((points[found] - queries[rows]) ** 2).sum(1))
-                order = np.lexsort((ids[found], score, rows))
-                rows, found, score = rows[order], found[order], score[order]
-                keep = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+                # Each vector but the query's own gives an id at least, so k + 1 vectors are enough.
+                keep = _first(rows, score, ids[starts[found]], k + 1)
+                rows, found, score = rows[keep], found[keep], score[keep]
+                copies = counts[found]
+                within = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+                near = ids[np.repeat(starts[found], copies) + within]
+                rows, score = np.repeat(rows, copies), np.repeat(score, copies)
+                other = near != names[rows]
+                rows, score, near = rows[other], score[other], near[other]
+                keep = _first(rows, score, near, k)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names[rows[keep]]), pa.array(ids[found[keep]]), pa.array(score[keep])],
+                    [pa.array(names[rows[keep]]), pa.array(near[keep]), pa.array(score[keep])],
                     ["query_id", "vec_id", "score"])
     return run
+
+
+def _first(rows: np.ndarray, score: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
+    """Places of the ``count`` smallest scores of each row, ties to the smaller id."""
+    order = np.lexsort((ids, score, rows))
+    return order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < count]

@@ -58,6 +58,20 @@ def test_nearest_reach_the_recall(vectors, points):
     assert hits >= 0.95 * 10 * -(-len(points) // 10)
 
 
+def test_many_equal_vectors_give_their_smallest_ids(spark, points):
+    rng = np.random.default_rng(2)
+    equal = rng.permutation(1500)[:500]
+    rows = rng.standard_normal((1500, 16))
+    rows[equal] = points[0]
+    asked = [*np.sort(equal)[[0, 5, 300]].tolist(), 1500]
+    rows = np.concatenate([rows, points[:1] + 0.001])
+    vectors = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    found = nearest_vectors(vectors, F.col("vec_id").isin(asked), shard_rows=800, beam=60).collect()
+    for query in asked:
+        want = [i for i in np.sort(equal).tolist() if i != query][:10]
+        assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == want
+
+
 def test_few_and_no_vectors(vectors):
     few = nearest_vectors(vectors.where("vec_id < 4"), F.col("vec_id") == 0).collect()
     assert {r.vec_id for r in few} == {1, 2, 3}
