@@ -21,7 +21,9 @@ from churnlens.llm.words import each_text, run_hashes, small_batches, split_word
 WINDOW = 50
 #: The first level starts at the wanted length halved until it is at most this many words.
 FIRST_LEVEL = 25
-_WINDOWS = "id long, same binary, hashes array<long>, starts array<int>"
+#: A row is known by its id and the hash of its text, as ids may repeat; equal rows are cut alike.
+_ROW = ["id", "key"]
+_WINDOWS = "id long, key long, same binary, hashes array<long>, starts array<int>"
 #: Stands for all windows of a document.
 _ALL = -1
 
@@ -37,21 +39,23 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     are compared with smaller ids only. Existing columns n_words and n_removed are replaced.
     """
     docs = docs.where(F.col(id_col).isNotNull()).drop("n_words", "n_removed")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    text = F.col(text_col).cast("string")
+    row = F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("key")
+    texts = docs.select(*row, text.alias("text"))
     lengths = [window]
     while lengths[0] > FIRST_LEVEL:
         lengths.insert(0, -(-lengths[0] // 2))
     found = kept(texts.mapInArrow(_level(None, lengths[0], window), _WINDOWS))
     copies = _later_copies(found)
-    found = found.join(copies, "id", "left_anti")
+    found = found.join(copies, _ROW, "left_anti")
     for previous, length in pairwise(lengths):
-        places = _repeated(found, later=False).groupBy("id").agg(F.collect_set("start").alias("places"))
-        found = kept(texts.join(places.select("id", "places"), "id").mapInArrow(_level(previous, length, window), _WINDOWS))
-    spans = _repeated(found, later=True).groupBy("id").agg(F.collect_set("start").alias("places")).unionByName(
-        copies.select("id", F.array(F.lit(_ALL)).alias("places")))
+        places = _repeated(found, later=False).groupBy(_ROW).agg(F.collect_set("start").alias("places"))
+        found = kept(texts.join(places, _ROW).mapInArrow(_level(previous, length, window), _WINDOWS))
+    spans = _repeated(found, later=True).groupBy(_ROW).agg(F.collect_set("start").alias("places")).unionByName(
+        copies.select(*_ROW, F.array(F.lit(_ALL)).alias("places")))
     # The row travels as one column, so that its names cannot clash with those used here.
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"))
-    cut = rows.join(spans, "id", "left").withColumn(
+    rows = docs.select(F.struct("*").alias("row"), *row)
+    cut = rows.join(spans, _ROW, "left").withColumn(
         "cut", _cut(window)(F.col("row").getField(text_col).cast("string"), F.col("places")))
     return cut.select(
         *(F.col("cut.text" if name == text_col else f"row.`{name}`").alias(name) for name in docs.columns),
@@ -59,20 +63,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def _later_copies(found: DataFrame) -> DataFrame:
-    """Ids of documents with the same words as one of a smaller id: all their windows repeat."""
+    """Rows of documents with the same words as one of a smaller id: all their windows repeat."""
     first = kept(found.where("same is not null").groupBy("same").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                  .where("first < last").select("same", "first"))
-    return kept(found.select("id", "same").join(first, "same").where("id > first").select("id").distinct())
+    return kept(found.select(*_ROW, "same").join(first, "same").where("id > first").select(_ROW).distinct())
 
 
 def _repeated(found: DataFrame, later: bool) -> DataFrame:
-    """(id, start) of the windows that more documents hold; ``later``: only those that a smaller id holds."""
-    windows = found.select("id", F.explode(F.arrays_zip("hashes", "starts")).alias("w")).select(
-        "id", F.col("w.hashes").alias("hash"), F.col("w.starts").alias("start"))
+    """(id, key, start) of the windows that more documents hold; ``later``: only those that a smaller id holds."""
+    windows = found.select(*_ROW, F.explode(F.arrays_zip("hashes", "starts")).alias("w")).select(
+        *_ROW, F.col("w.hashes").alias("hash"), F.col("w.starts").alias("start"))
     shared = kept(windows.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                   .where("first < last").select("hash", "first"))
     both = windows.join(shared, "hash")
-    return (both.where("id > first") if later else both).select("id", "start")
+    return (both.where("id > first") if later else both).select(*_ROW, "start")
 
 
 def _level(previous: int | None, length: int, window: int):
@@ -97,7 +101,7 @@ def _level(previous: int | None, length: int, window: int):
                 same.append(hashlib.blake2b(words.tobytes(), digest_size=16).digest() if len(words) >= window else None)
                 hashes.append(values[chosen].view(np.int64))
                 starts.append(chosen.astype(np.int32))
-            yield _windows(batch.column("id"), same, hashes, starts)
+            yield _windows([batch.column(name) for name in _ROW], same, hashes, starts)
     return run
 
 
@@ -120,12 +124,13 @@ def _covered(places: np.ndarray, count: int, back: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def _windows(ids: pa.Array, same: list[bytes | None], hashes: list[np.ndarray], starts: list[np.ndarray]) -> pa.RecordBatch:
+def _windows(row: list[pa.Array], same: list[bytes | None], hashes: list[np.ndarray],
+             starts: list[np.ndarray]) -> pa.RecordBatch:
     ends = np.cumsum([0, *map(len, hashes)]).astype(np.int32)
     return pa.RecordBatch.from_arrays(
-        [ids, pa.array(same, pa.binary()), pa.ListArray.from_arrays(ends, np.concatenate([*hashes, np.empty(0, np.int64)])),
+        [*row, pa.array(same, pa.binary()), pa.ListArray.from_arrays(ends, np.concatenate([*hashes, np.empty(0, np.int64)])),
          pa.ListArray.from_arrays(ends, np.concatenate([*starts, np.empty(0, np.int32)]))],
-        ["id", "same", "hashes", "starts"])
+        [*_ROW, "same", "hashes", "starts"])
 
 
 def _cut(window: int):

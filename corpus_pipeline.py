@@ -1,7 +1,7 @@
 """Corpus preparation for language-model training: from raw documents to packed sequences.
 
 Each stage takes (spark, documents, tables folder) and returns a DataFrame; ``run`` applies them in order.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``. The stages know a document by its doc_id, which must be unique.
 """
 
 from __future__ import annotations
@@ -50,8 +50,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table of a folder."""
+    """All stages over the ``documents`` table of a folder. A doc_id that occurs twice is an error."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").first()
+    if repeated:
+        raise ValueError(f"doc_id {repeated.doc_id} occurs {repeated['count']} times in documents")
     for _, stage in STAGES:
         docs = stage(spark, docs, sf_dir)
     return docs

@@ -13,6 +13,7 @@ from array import array
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from churnlens.llm.bpe import BytePairs, decode_documents, encode_documents
 from churnlens.llm.language import fit_languages, identify_language
 from churnlens.llm.licenses import TEMPLATES, find_licenses
@@ -247,6 +248,21 @@ def test_short_templates_occur_whole(spark):
         (0, "all", 2, 4, 1.0), (0, "all", 6, 3, 1.0), (0, "also", 2, 4, 1.0), (0, "also", 6, 3, 1.0), (2, "one", 1, 1, 1.0)]
 
 
+def test_rows_that_repeat_an_id_are_cut_by_their_own_text(spark, texts):
+    words = " ".join(filter(None, texts[len(ODD) : len(ODD) + 12])).split()
+    copied, own, more = (" ".join(words[at : at + 80]) for at in (0, 100, 200))
+    rows = [(1, copied), (2, copied), (2, own), (2, f"{more} {copied}"), (2, own)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text, r.n_removed) for r in found) == sorted(
+        [(1, copied, 0), (2, "", 80), (2, own, 0), (2, more, 80), (2, own, 0)])
+
+
+def test_pipeline_refuses_repeated_ids(spark, docs, scratch):
+    docs.union(docs.limit(1)).write.parquet(f"{scratch}/documents.parquet")
+    with pytest.raises(ValueError, match="occurs 2 times"):
+        corpus_pipeline.run(spark, scratch)
+
+
 def test_empty_tables_and_repeated_rows(spark, docs, scratch):
     empty = docs.limit(0)
     assert near_duplicates(empty).count() == remove_repeats(empty).count() == pack_documents(empty).count() == 0
