@@ -6,6 +6,8 @@ All but the last return the columns of ``documents``. The stages know a document
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from churnlens.llm.language import fit_languages, identify_language
 from churnlens.llm.near_text import near_duplicates
 from churnlens.llm.packing import pack_documents
 from churnlens.llm.repeats import remove_repeats
+from churnlens.llm.session import shared_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -50,11 +53,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table of a folder. A doc_id that occurs twice is an error."""
+    """All stages over the ``documents`` table of a folder. A doc_id that occurs twice is an error.
+
+    What a stage returns is written to a new folder beside the session's checkpoints and read by the next one.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").first()
     if repeated:
         raise ValueError(f"doc_id {repeated.doc_id} occurs {repeated['count']} times in documents")
-    for _, stage in STAGES:
+    folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4()}"
+    for nth, (_, stage) in enumerate(STAGES):
+        if nth:
+            docs.write.parquet(f"{folder}/{nth}")
+            docs = spark.read.parquet(f"{folder}/{nth}")
         docs = stage(spark, docs, sf_dir)
     return docs

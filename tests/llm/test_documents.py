@@ -263,6 +263,15 @@ def test_pipeline_refuses_repeated_ids(spark, docs, scratch):
         corpus_pipeline.run(spark, scratch)
 
 
+def test_pipeline_stages_read_what_the_one_before_wrote(spark, docs, scratch, monkeypatch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    some = ("some", lambda spark, docs, tables: docs.where("doc_id > 30"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [some, ("same", lambda spark, docs, tables: docs)])
+    found = corpus_pipeline.run(spark, scratch)
+    assert found.inputFiles() and not any(scratch in file for file in found.inputFiles())
+    assert found.count() == docs.where("doc_id > 30").count()
+
+
 def test_empty_tables_and_repeated_rows(spark, docs, scratch):
     empty = docs.limit(0)
     assert near_duplicates(empty).count() == remove_repeats(empty).count() == pack_documents(empty).count() == 0
