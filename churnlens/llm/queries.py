@@ -1,4 +1,4 @@
-"""The operators applied to the ``documents`` and ``embeddings`` tables of a folder.
+"""The operators applied to the ``documents``, ``embeddings`` and ``pages`` tables of a folder.
 
 Each function takes (spark, tables folder), works on the whole table and gives a compact result: digests
 and counts in place of the texts and ids that the operators themselves return.
@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from churnlens.llm.bpe import decode_documents, encode_documents
 from churnlens.llm.language import fit_languages, identify_language
 from churnlens.llm.licenses import find_licenses
+from churnlens.llm.main_text import main_text
 from churnlens.llm.near_text import near_duplicates
 from churnlens.llm.near_vectors import near_vectors
 from churnlens.llm.nearest import nearest_vectors
 from churnlens.llm.packing import pack_documents
+from churnlens.llm.phrases import collocations
 from churnlens.llm.repeats import remove_repeats
 from churnlens.llm.session import shared_folder
 from churnlens.llm.sharding import ring_shards
@@ -96,3 +98,13 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     return ring_shards(_documents(spark, tables), shards=8).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words in the documents of each language."""
+    return collocations(_documents(spark, tables))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text(spark.read.parquet(f"{tables}/pages.parquet")).select("page_id", "url", "text", "n_chars")
