@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.session import kept
-from churnlens.llm.words import run_hashes, word_hashes
+from churnlens.llm.words import stir, word_hashes
 
 LONGEST = 3
 SHARD_WORDS = 1 << 22
@@ -25,6 +25,8 @@ TEXT_BYTES = 1 << 24
 #: Size of the filter of frequent phrases that every task gets: 16 MB. A full filter costs time, not results.
 FILTER_BITS = 1 << 27
 _BITMAP = 32768
+#: Counts in one batch.
+_ROWS = 1 << 16
 
 #: Marks and line ends split a text into pieces; all become full stops, and A-Z become a-z.
 _PLAIN = bytes.maketrans(b",;:!?\n\v\f\rABCDEFGHIJKLMNOPQRSTUVWXYZ", b".........abcdefghijklmnopqrstuvwxyz")
@@ -50,13 +52,11 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         F.col(text_col).cast("string").alias("text")).where("text is not null")
     shards = kept(texts.mapInArrow(_indexed(shard_words, longest), _INDEX))
-    counts = [_frequent(shards.mapInArrow(_short_counts, _COUNTS), least)]
-    for length in range(3, longest + 1):
-        known = _phrase_filter(counts[-1].where(F.octet_length("phrase") == 8 * (length - 1)))
-        counts.append(_frequent(shards.mapInArrow(_long_counts(length, known), _COUNTS), least))
-    found = counts[0]
-    for more in counts[1:]:
-        found = found.unionByName(more)
+    found = _frequent(shards.mapInArrow(_counts(1, None), _COUNTS), least)
+    last = found.where("phrase is not null")
+    for length in range(2, longest + 1):
+        last = _frequent(shards.mapInArrow(_counts(length, _phrase_filter(last)), _COUNTS), least)
+        found = found.unionByName(last)
     phrases = found.where("phrase is not null").select("lang", "phrase", "n")
     scored = _scored(phrases, longest).join(_absorbed(phrases, absorbed), ["lang", "phrase"], "left_anti")
     # Ties at the end stay until the words are there to settle them.
@@ -70,7 +70,10 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
 
 
 def _frequent(counts: DataFrame, least: int) -> DataFrame:
-    return kept(counts.groupBy("lang", "phrase", "word").agg(F.sum("n").alias("n")).where(
+    """Counts summed over shards, without rare phrases."""
+    # A shard gives each phrase once, so there is nothing to sum before the shuffle.
+    keys = ["lang", "phrase", "word"]
+    return kept(counts.repartition(*keys).groupBy(keys).agg(F.sum("n").alias("n")).where(
         F.col("phrase").isNull() | (F.col("n") >= least)))
 
 
@@ -111,16 +114,12 @@ def _spelled(phrases: DataFrame, words: DataFrame, longest: int) -> DataFrame:
 
 def _positions(phrases: np.ndarray) -> np.ndarray:
     """The place in the filter of each phrase, given as a row of word hashes."""
-    mixed = run_hashes_of_rows(phrases)
+    mixed = np.zeros(len(phrases), np.uint64)
+    for word in phrases.T:
+        mixed = stir(mixed + word)
     return (mixed % np.uint64(FILTER_BITS)).astype(np.int64)
 
 
-def run_hashes_of_rows(rows: np.ndarray) -> np.ndarray:
-    """One hash per row of word hashes."""
-    count, length = rows.shape
-    return run_hashes(np.ascontiguousarray(rows).ravel(), length)[::length] if count else np.empty(0, np.uint64)
-
-
 def _phrase_filter(phrases: DataFrame):
     """A bitmap of fixed size, sent to all tasks, in which the phrases are marked; others may be marked by chance."""
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,63 +189,65 @@ def word_transform(ids: np.ndarray, depth: int) -> np.ndarray:
     return ids[order - 1]
 
 
-def phrase_intervals(transform: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For phrases of 1, 2, ... ``length`` words: the interval of each suffix, or -1, and the ids of each interval.
+def phrase_intervals(transform: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For phrases of 1, 2, ... ``length`` words: the interval of each suffix (-1: none), that of the suffix one word
+    later among those of phrases a word shorter, and the word ids of each interval.
 
     The suffixes that start with a word are those before which it stands, in the same order; so their place in
     ``transform`` tells the interval of what follows the word.
     """
-    follow = np.argsort(transform, kind="stable")
+    follow = np.argsort(transform, kind="stable").astype(np.int32)
     first = transform[follow]
-    after, phrases = np.zeros(len(first), np.int64), np.empty((1, 0), first.dtype)
+    interval, phrases = np.zeros(len(first), np.int32), np.empty((1, 0), first.dtype)
     for _ in range(length):
-        rest = after[follow]
+        rest = interval[follow]
         inside = (first > 0) & (rest >= 0)
-        starts = inside & np.r_[True, (first[1:] != first[:-1]) | (rest[1:] != rest[:-1])]
-        after = np.where(inside, np.cumsum(starts) - 1, -1)
+        starts = inside.copy()
+        starts[1:] &= (first[1:] != first[:-1]) | (rest[1:] != rest[:-1])
+        interval = np.cumsum(starts, dtype=np.int32) - 1
+        interval[~inside] = -1
         phrases = np.column_stack([first[starts], phrases[rest[starts]]])
-        yield after, phrases
-
-
-def _counted(lang: pa.Array, phrases: np.ndarray, counts: np.ndarray, words: pa.Array | None = None) -> pa.RecordBatch:
-    size, width = phrases.shape
-    data = np.ascontiguousarray(phrases)
-    binary = pa.Array.from_buffers(pa.binary(), size, [
-        None, pa.py_buffer(np.arange(size + 1, dtype=np.int32) * (8 * width)), pa.py_buffer(data)])
-    return pa.RecordBatch.from_arrays(
-        [pa.repeat(lang[0], size), binary, pa.nulls(size, pa.string()) if words is None else words,
-         pa.array(counts.astype(np.int64))], ["lang", "phrase", "word", "n"])
-
-
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for at in range(batch.num_rows):
-            words = batch.column("words")[at].values
-            yield (batch.column("lang")[at : at + 1], words, word_hashes(words.to_pylist()),
-                   np.frombuffer(batch.column("transform")[at].as_buffer(), np.int32))
+        yield interval, rest, phrases
 
 
-def _short_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of single words and of pairs, and the number of all words."""
-    for lang, words, hashes, transform in _shards(batches):
-        yield pa.RecordBatch.from_arrays(
-            [lang, pa.nulls(1, pa.binary()), pa.nulls(1, pa.string()), pa.array([np.count_nonzero(transform)], pa.int64())],
-            ["lang", "phrase", "word", "n"])
-        for interval, ids in phrase_intervals(transform, 2):
-            counts = np.bincount(interval[interval >= 0], minlength=len(ids))
-            text = words.take(pa.array(ids[:, 0])).cast(pa.string()) if ids.shape[1] == 1 else None
-            yield _counted(lang, hashes[ids], counts, text)
-
+def _counts(length: int, known):
+    """Counts of the phrases of ``length`` words in each shard.
 
-def _long_counts(length: int, known):
-    """Counts of the phrases of ``length`` words whose first and last words but one may be frequent phrases."""
+    Single words come with their text, and with the number of all words. Longer phrases are counted only if both
+    phrases inside that are a word shorter may be frequent, as ``known`` tells.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, _, hashes, transform in _shards(batches):
-            *_, (shorter, parts), (interval, ids) = phrase_intervals(transform, length)
-            place = _positions(hashes[parts])
-            frequent = np.append(known.value[place >> 3] >> (place & 7).astype(np.uint8) & 1, 0).astype(bool)
-            follow = np.argsort(transform, kind="stable")
-            keep = (interval >= 0) & frequent[shorter] & frequent[shorter[follow]]
-            counts = np.bincount(interval[keep], minlength=len(ids))
-            yield _counted(lang, hashes[ids[counts > 0]], counts[counts > 0])
+        for batch in batches:
+            for at in range(batch.num_rows):
+                lang, words = batch.column("lang")[at], batch.column("words")[at].values
+                transform = np.frombuffer(batch.column("transform")[at].as_buffer(), np.int32)
+                hashes = word_hashes(words.to_pylist())
+                if length == 1:
+                    yield _count_rows(lang, None, np.array([np.count_nonzero(transform)]), None)
+                shorter, parts = None, None
+                for interval, rest, phrases in phrase_intervals(transform, length):
+                    if phrases.shape[1] < length:
+                        shorter, parts = interval, phrases
+                keep = interval >= 0
+                if length > 1:
+                    place = _positions(hashes[parts])
+                    frequent = np.append(known.value[place >> 3] >> (place & 7).astype(np.uint8) & 1, 0).astype(bool)
+                    keep &= frequent[shorter] & frequent[rest]
+                counts = np.bincount(interval[keep], minlength=len(phrases))
+                found = np.flatnonzero(counts)
+                for start in range(0, len(found), _ROWS):
+                    some = found[start : start + _ROWS]
+                    text = words.take(pa.array(phrases[some, 0])).cast(pa.string()) if length == 1 else None
+                    yield _count_rows(lang, hashes[phrases[some]], counts[some], text)
     return run
+
+
+def _count_rows(lang: pa.Scalar, phrases: np.ndarray | None, counts: np.ndarray, words: pa.Array | None) -> pa.RecordBatch:
+    size = len(counts)
+    binary = pa.nulls(size, pa.binary())
+    if phrases is not None:
+        ends = np.arange(size + 1, dtype=np.int32) * (8 * phrases.shape[1])
+        binary = pa.Array.from_buffers(pa.binary(), size, [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(phrases))])
+    return pa.RecordBatch.from_arrays(
+        [pa.repeat(lang, size), binary, pa.nulls(size, pa.string()) if words is None else words,
+         pa.array(counts.astype(np.int64))], ["lang", "phrase", "word", "n"])

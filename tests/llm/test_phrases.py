@@ -70,7 +70,7 @@ def test_no_documents(spark):
 
 def test_intervals_hold_every_run_once():
     ids = np.array([1, 2, 1, 2, 3, 0, 2, 1, 2, 0], np.int32)
-    for size, (interval, found) in enumerate(phrase_intervals(word_transform(ids, 3), 3), 1):
+    for size, (interval, _, found) in enumerate(phrase_intervals(word_transform(ids, 3), 3), 1):
         runs = Counter(tuple(ids[i : i + size].tolist()) for i in range(len(ids)) if len(ids[i : i + size]) == size)
         want = {run: n for run, n in runs.items() if 0 not in run}
         counts = np.bincount(interval[interval >= 0], minlength=len(found))
