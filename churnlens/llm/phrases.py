@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,9 +23,7 @@ LONGEST = 3
 SHARD_WORDS = 1 << 22
 #: A longer text goes on in the next shard after a mark that ends a piece.
 TEXT_BYTES = 1 << 24
-#: Phrases are first counted by bucket, which takes few bytes each, and exactly only where a bucket is frequent.
-BUCKET_BITS = 36
-#: Size of the filter of frequent buckets that every task gets: 16 MB. A full filter costs time, not results.
+#: Size of the filter of frequent phrases that every task gets: 16 MB. A full filter costs time, not results.
 FILTER_BITS = 1 << 27
 _BITMAP = 32768
 #: Counts in one batch.
@@ -32,7 +31,8 @@ _ROWS = 1 << 16
 
 #: Marks and line ends split a text into pieces; all become full stops, and A-Z become a-z.
 _PLAIN = bytes.maketrans(b",;:!?\n\v\f\rABCDEFGHIJKLMNOPQRSTUVWXYZ", b".........abcdefghijklmnopqrstuvwxyz")
-_INDEX = "lang string, words array<binary>, transform binary"
+#: ``words`` are joined by spaces; they and the word ids of ``transform`` are compressed.
+_INDEX = "lang string, words binary, transform binary"
 #: 8 bytes for each word of a phrase; ``word`` is the text of a phrase of one word. No phrase: all words.
 _COUNTS = "lang string, phrase binary, word string, n long"
 
@@ -54,13 +54,13 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         F.col(text_col).cast("string").alias("text")).where("text is not null")
     shards = kept(texts.mapInArrow(_indexed(shard_words, longest), _INDEX))
-    found, known = None, None
-    for length in range(1, longest + 1):
-        known = _frequent_buckets(shards.mapInArrow(_bucket_counts(length, known), "bucket long, n long"), least)
-        exact = _frequent(shards.mapInArrow(_phrase_counts(length, known), _COUNTS), least)
-        found = found.unionByName(exact) if found else exact
+    found = _frequent(shards.mapInArrow(_counts(1, None), _COUNTS), least)
+    last = found.where("phrase is not null")
+    for length in range(2, longest + 1):
+        last = _frequent(shards.mapInArrow(_counts(length, _phrase_filter(last)), _COUNTS), least)
+        found = found.unionByName(last)
     phrases = found.where("phrase is not null").select("lang", "phrase", "n")
-    scored = _scored(phrases, longest).join(_absorbed(phrases, absorbed), ["lang", "phrase"], "left_anti")
+    scored = _scored(phrases).join(_absorbed(phrases, absorbed), ["lang", "phrase"], "left_anti")
     # Ties at the end stay until the words are there to settle them.
     close = F.rank().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a")))
     best = _spelled(scored.withColumn("place", close).where(F.col("place") <= top).drop("place"),
@@ -79,19 +79,20 @@ def _frequent(counts: DataFrame, least: int) -> DataFrame:
         F.col("phrase").isNull() | (F.col("n") >= least)))
 
 
-def _scored(phrases: DataFrame, longest: int) -> DataFrame:
+def _scored(phrases: DataFrame) -> DataFrame:
     """(lang, phrase, a, l, r, score) of all phrases of two or more words, by their weakest cut."""
     def product(*names: str) -> str:
         return " * ".join(f"cast({name} as decimal(15, 0))" for name in names)
 
-    cuts = phrases.withColumnRenamed("n", "a").withColumn("cut", F.explode(F.expr(
-        "filter(sequence(1, greatest(1, cast(octet_length(phrase) / 8 as int) - 1)), k -> octet_length(phrase) > 8)")))
-    left = phrases.select("lang", F.col("phrase").alias("first"), F.col("n").alias("l"))
-    right = phrases.select("lang", F.col("phrase").alias("rest"), F.col("n").alias("r"))
+    cuts = phrases.where("octet_length(phrase) > 8").select(
+        "lang", "phrase", F.col("n").alias("a"), F.explode(F.expr("sequence(1, int(octet_length(phrase) / 8) - 1)")).alias("cut"))
+    left = phrases.select(F.col("lang").alias("left_lang"), F.col("phrase").alias("first"), F.col("n").alias("l"))
+    right = phrases.select(F.col("lang").alias("right_lang"), F.col("phrase").alias("rest"), F.col("n").alias("r"))
     score = f"({product('a', 'a')} * 1000000) div ({product('l', 'r')})"
     return (
-        cuts.withColumns({"first": F.expr("substring(phrase, 1, 8 * cut)"), "rest": F.expr("substring(phrase, 8 * cut + 1)")})
-        .join(left, ["lang", "first"]).join(right, ["lang", "rest"]).withColumn("score", F.expr(score).cast("long"))
+        cuts.join(left, F.expr("lang = left_lang and substring(phrase, 1, 8 * cut) = first"))
+        .join(right, F.expr("lang = right_lang and substring(phrase, 8 * cut + 1) = rest"))
+        .withColumn("score", F.expr(score).cast("long"))
         .groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "cut", "l", "r")).alias("weakest"))
         .select("lang", "phrase", "a", "weakest.l", "weakest.r", "weakest.score"))
 
@@ -114,29 +115,28 @@ def _spelled(phrases: DataFrame, words: DataFrame, longest: int) -> DataFrame:
     return phrases.withColumn("phrase", F.concat_ws(" ", *names)).drop(*names)
 
 
-def _buckets(phrases: np.ndarray) -> np.ndarray:
-    """The number of the bucket of each phrase, given as a row of word hashes. Few phrases share one."""
+def _positions(phrases: np.ndarray) -> np.ndarray:
+    """The place in the filter of each phrase, given as a row of word hashes."""
     mixed = np.zeros(len(phrases), np.uint64)
     for word in phrases.T:
         mixed = stir(mixed + word)
-    return (mixed >> np.uint64(64 - BUCKET_BITS)).view(np.int64)
+    return (mixed % np.uint64(FILTER_BITS)).astype(np.int64)
 
 
-def _frequent_buckets(counts: DataFrame, least: int):
-    """A bitmap of fixed size, sent to all tasks, that marks the buckets with enough phrases; some others by chance."""
-    place = F.col("bucket") % FILTER_BITS
-    maps = counts.repartition("bucket").groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= least).groupBy(
-        F.floor(place / _BITMAP).alias("part")).agg(F.bitmap_construct_agg(place % _BITMAP).alias("bits"))
+def _phrase_filter(phrases: DataFrame):
+    """A bitmap of fixed size, sent to all tasks, in which the phrases are marked; others may be marked by chance."""
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                data = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64).reshape(batch.num_rows, -1)
+                yield pa.RecordBatch.from_arrays([pa.array(_positions(data))], ["place"])
+
+    maps = phrases.select("phrase").mapInArrow(places, "place long").groupBy(
+        F.expr(f"place div {_BITMAP}").alias("part")).agg(F.bitmap_construct_agg(F.col("place") % _BITMAP).alias("bits"))
     marks = np.zeros((FILTER_BITS // _BITMAP, _BITMAP // 8), np.uint8)
     for part, bits in maps.toLocalIterator():
         marks[part] = np.frombuffer(bits, np.uint8)
-    return counts.sparkSession.sparkContext.broadcast(marks.ravel())
-
-
-def _marked(phrases: np.ndarray, known) -> np.ndarray:
-    """Which phrases lie in a marked bucket. At the end stands False, for suffixes outside all intervals."""
-    place = _buckets(phrases) % FILTER_BITS
-    return np.append(known.value[place >> 3] >> (place & 7).astype(np.uint8) & 1, 0).astype(bool)
+    return phrases.sparkSession.sparkContext.broadcast(marks.ravel())
 
 
 def _segments(text: str) -> Iterator[bytes]:
@@ -182,7 +182,7 @@ def _closed(shards: dict, longest: int) -> Iterator[pa.RecordBatch]:
         lang, (vocabulary, parts) = shards.popitem()
         transform = word_transform(np.concatenate(parts), longest)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([lang]), pa.array([list(vocabulary)], pa.list_(pa.binary())), pa.array([transform.tobytes()])],
+            [pa.array([lang]), *(pa.array([zstandard.compress(data, 1)]) for data in (b" ".join(vocabulary), transform.tobytes()))],
             ["lang", "words", "transform"])
 
 
@@ -213,57 +213,39 @@ def phrase_intervals(transform: np.ndarray, length: int) -> Iterator[tuple[np.nd
         yield interval, rest, phrases
 
 
-def _bucket_counts(length: int, known):
-    """Counts of the phrases of ``length`` words by bucket, in each shard.
+def _counts(length: int, known):
+    """Counts of the phrases of ``length`` words in each shard.
 
-    Left out are those around a phrase that is a word shorter and rare, as ``known`` tells.
+    Single words come with their text, and with the number of all words. Longer phrases are counted only if both
+    phrases inside that are a word shorter may be frequent, as ``known`` tells.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, hashes, transform in _shards(batches):
-            shorter, parts = None, None
-            for interval, rest, phrases in phrase_intervals(transform, length):
-                if phrases.shape[1] < length:
-                    shorter, parts = interval, phrases
-            keep = interval >= 0
-            if length > 1:
-                frequent = _marked(hashes[parts], known)
-                keep &= frequent[shorter] & frequent[rest]
-            counts = np.bincount(interval[keep], minlength=len(phrases))
-            for some in _slices(np.flatnonzero(counts)):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(_buckets(hashes[phrases[some]])), pa.array(counts[some])], ["bucket", "n"])
-    return run
-
-
-def _phrase_counts(length: int, known):
-    """Counts of the phrases of ``length`` words in buckets that ``known`` marks, in each shard.
-
-    Single words come with their text, and with the number of all words.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words, hashes, transform in _shards(batches):
-            if length == 1:
-                yield _count_rows(lang, None, np.array([np.count_nonzero(transform)]), None)
-            *_, (interval, _, phrases) = phrase_intervals(transform, length)
-            counts = np.bincount(interval[interval >= 0], minlength=len(phrases))
-            for some in _slices(np.flatnonzero(_marked(hashes[phrases], known))):
-                text = words.take(pa.array(phrases[some, 0])).cast(pa.string()) if length == 1 else None
-                yield _count_rows(lang, hashes[phrases[some]], counts[some], text)
+        for batch in batches:
+            for at in range(batch.num_rows):
+                lang, words, transform = (batch.column(name)[at] for name in ("lang", "words", "transform"))
+                words = zstandard.decompress(words.as_buffer()).split(b" ")
+                transform = np.frombuffer(zstandard.decompress(transform.as_buffer()), np.int32)
+                hashes, words = word_hashes(words), pa.array(words if length == 1 else [], pa.binary())
+                if length == 1:
+                    yield _count_rows(lang, None, np.array([np.count_nonzero(transform)]), None)
+                shorter, parts = None, None
+                for interval, rest, phrases in phrase_intervals(transform, length):
+                    if phrases.shape[1] < length:
+                        shorter, parts = interval, phrases
+                keep = interval >= 0
+                if length > 1:
+                    place = _positions(hashes[parts])
+                    frequent = np.append(known.value[place >> 3] >> (place & 7).astype(np.uint8) & 1, 0).astype(bool)
+                    keep &= frequent[shorter] & frequent[rest]
+                counts = np.bincount(interval[keep], minlength=len(phrases))
+                found = np.flatnonzero(counts)
+                for start in range(0, len(found), _ROWS):
+                    some = found[start : start + _ROWS]
+                    text = words.take(pa.array(phrases[some, 0])).cast(pa.string()) if length == 1 else None
+                    yield _count_rows(lang, hashes[phrases[some]], counts[some], text)
     return run
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.Array, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for at in range(batch.num_rows):
-            words = batch.column("words")[at].values
-            yield (batch.column("lang")[at], words, word_hashes(words.to_pylist()),
-                   np.frombuffer(batch.column("transform")[at].as_buffer(), np.int32))
-
-
-def _slices(places: np.ndarray) -> Iterator[np.ndarray]:
-    return (places[start : start + _ROWS] for start in range(0, len(places), _ROWS))
-
-
 def _count_rows(lang: pa.Scalar, phrases: np.ndarray | None, counts: np.ndarray, words: pa.Array | None) -> pa.RecordBatch:
     size = len(counts)
     binary = pa.nulls(size, pa.binary())
