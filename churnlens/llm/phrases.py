@@ -33,8 +33,9 @@ _ROWS = 1 << 16
 _PLAIN = bytes.maketrans(b",;:!?\n\v\f\rABCDEFGHIJKLMNOPQRSTUVWXYZ", b".........abcdefghijklmnopqrstuvwxyz")
 #: ``words`` are joined by spaces; they and the word ids of ``transform`` are compressed.
 _INDEX = "lang string, words binary, transform binary"
-#: 8 bytes for each word of a phrase; ``word`` is the text of a phrase of one word. No phrase: all words.
-_COUNTS = "lang string, phrase binary, word string, n long"
+#: Words are hashes of 8 bytes; ``word`` is the text of a phrase of one word. No first word: a count of all words.
+#: ``part`` splits the phrases of a frequent first word.
+_COUNTS = "lang string, first binary, part int, rest binary, word string, n long"
 
 
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", *, longest: int = LONGEST,
@@ -73,10 +74,12 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
 
 def _frequent(counts: DataFrame, least: int) -> DataFrame:
     """Counts summed over shards, without rare phrases."""
-    # A shard gives each phrase once, so there is nothing to sum before the shuffle.
-    keys = ["lang", "phrase", "word"]
-    return kept(counts.repartition(*keys).groupBy(keys).agg(F.sum("n").alias("n")).where(
-        F.col("phrase").isNull() | (F.col("n") >= least)))
+    # A shard gives each phrase once, so there is nothing to sum before the shuffle. Its phrases come sorted; those of
+    # the same first word stay together and take half the space.
+    summed = counts.repartition("lang", "first", "part").groupBy("lang", "first", "part", "rest", "word").agg(
+        F.sum("n").alias("n"))
+    return kept(summed.where(F.col("first").isNull() | (F.col("n") >= least)).select(
+        "lang", F.concat("first", "rest").alias("phrase"), "word", "n"))
 
 
 def _scored(phrases: DataFrame) -> DataFrame:
@@ -248,10 +251,16 @@ def _counts(length: int, known):
 
 def _count_rows(lang: pa.Scalar, phrases: np.ndarray | None, counts: np.ndarray, words: pa.Array | None) -> pa.RecordBatch:
     size = len(counts)
-    binary = pa.nulls(size, pa.binary())
+    first, part, rest = pa.nulls(size, pa.binary()), pa.nulls(size, pa.int32()), pa.nulls(size, pa.binary())
     if phrases is not None:
-        ends = np.arange(size + 1, dtype=np.int32) * (8 * phrases.shape[1])
-        binary = pa.Array.from_buffers(pa.binary(), size, [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(phrases))])
+        first, part, rest = _binary(phrases[:, :1]), pa.array((phrases[:, -1] >> np.uint64(61)).astype(np.int32)), _binary(phrases[:, 1:])
     return pa.RecordBatch.from_arrays(
-        [pa.repeat(lang, size), binary, pa.nulls(size, pa.string()) if words is None else words,
-         pa.array(counts.astype(np.int64))], ["lang", "phrase", "word", "n"])
+        [pa.repeat(lang, size), first, part, rest, pa.nulls(size, pa.string()) if words is None else words,
+         pa.array(counts.astype(np.int64))], ["lang", "first", "part", "rest", "word", "n"])
+
+
+def _binary(hashes: np.ndarray) -> pa.Array:
+    """The rows of word hashes as bytes."""
+    size, width = hashes.shape
+    ends = np.arange(size + 1, dtype=np.int32) * (8 * width)
+    return pa.Array.from_buffers(pa.binary(), size, [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(hashes))])
