@@ -74,8 +74,8 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
 
 def _frequent(counts: DataFrame, least: int) -> DataFrame:
     """Counts summed over shards, without rare phrases."""
-    # A shard gives each phrase once, so there is nothing to sum before the shuffle. Its phrases come sorted; those of
-    # the same first word stay together and take half the space.
+    # A shard gives each phrase once, so there is nothing to sum before the shuffle. Its phrases come sorted, and
+    # those of one first word compress better side by side.
     summed = counts.repartition("lang", "first", "part").groupBy("lang", "first", "part", "rest", "word").agg(
         F.sum("n").alias("n"))
     return kept(summed.where(F.col("first").isNull() | (F.col("n") >= least)).select(
