@@ -14,9 +14,12 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import content, followup, retention
+from churnlens.operators import content, failure_history, followup, retention, terms
 from churnlens.operators import noview as noview_ops
 from churnlens.operators import viewing as viewing_ops
+from churnlens.operators.export_changes import export_changes as changed_rows
+from churnlens.operators.parallel_streams import parallel_streams as streams_at_once
+from churnlens.operators.segments import segment_rates as rates_by_segment
 from churnlens.params import DEFAULT_HISTORY_START, LATEST_MONTH, ReportParams
 from churnlens.plans import jobs
 from churnlens.plans.outputs import for_one_period
@@ -25,13 +28,18 @@ from churnlens.plans.storage import inputs_tag, output_root
 from churnlens.sources import sessions as src_sessions
 from churnlens.sources import subscriptions as src_subs
 from churnlens.sources.tables import TablePaths, read_table
-from churnlens.streaming import load_sessions_stream, update_playback_health
+from churnlens.streaming import load_sessions_stream, start_outage_alerts, update_playback_health
+from churnlens.streaming import outage_alerts as current_alerts
 
 
 def _paths(tables_dir: str) -> TablePaths:
     return TablePaths.from_folder(tables_dir)
 
 
+def _subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return src_subs.scan_subscribers(spark, _paths(tables_dir).subscriptions)
+
+
 def _report(spark: SparkSession, tables_dir: str, params: ReportParams | None) -> ChurnReport:
     return ChurnReport.single(spark, _paths(tables_dir), params or ReportParams())
 
@@ -286,6 +294,75 @@ def failure_devices(spark, tables_dir, params=None):
     return followup.failure_devices(report.loaded, report.no_viewing)
 
 
+def plan_switch(spark, tables_dir, params=None):
+    """Offers and payment methods that churned customers move to when they come back."""
+    report = _report(spark, tables_dir, params or LATEST_MONTH)
+    return followup.plan_switch(report.cohort, report.subscriptions)
+
+
+def segment_rates(spark, tables_dir, params=None):
+    """Share of churned customers who never watched, by country, payment method and offer with all subtotals."""
+    report = _report(spark, tables_dir, params or LATEST_MONTH)
+    return rates_by_segment(report.cohort, report.status).drop("period_id")
+
+
+# ---- subscription terms (October 2026 by default) -------------------------------------------------
+def term_viewing(spark, tables_dir, params=None):
+    """Play time and active days of every subscription term."""
+    p = params or LATEST_MONTH
+    return terms.term_viewing(_subscriptions(spark, tables_dir), usable_sessions(spark, tables_dir, p), p.period_end)
+
+
+def viewer_match(spark, tables_dir, params=None):
+    """Subscribers without a session and viewers without a subscription, month by month."""
+    p = params or LATEST_MONTH
+    return terms.viewer_match(_subscriptions(spark, tables_dir), usable_sessions(spark, tables_dir, p), p.history_start,
+                              p.period_end)
+
+
+def silent_subscribers(spark, tables_dir, params=None, output_dir=None):
+    """The contact list of the period's last day: subscribers who have not logged in for two weeks."""
+    return jobs.silent_subscribers(spark, _paths(tables_dir), params or LATEST_MONTH, output_dir)
+
+
+def export_changes(spark, tables_dir, params=None):
+    """Rows that the subscription export added, removed or kept against the one before."""
+    return changed_rows(_subscriptions(spark, tables_dir), src_subs.scan_subscribers(
+        spark, _paths(tables_dir).subscriptions_before))
+
+
+# ---- playback of all viewers (October 2026 by default) --------------------------------------------
+def failure_change(spark, tables_dir, params=None):
+    """For each failed session, whether device or delivery edge had changed since playback last worked."""
+    return failure_history.failure_change(scan_sessions(spark, tables_dir, params or LATEST_MONTH))
+
+
+def failure_runs(spark, tables_dir, params=None):
+    """Failed sessions in a row and the time until playback worked again."""
+    return failure_history.failure_runs(scan_sessions(spark, tables_dir, params or LATEST_MONTH))
+
+
+def parallel_streams(spark, tables_dir, params=None):
+    """Streams that each viewer runs at the same time, and whether the viewer churned."""
+    report = _report(spark, tables_dir, params or LATEST_MONTH)
+    return streams_at_once(read_table(spark, _paths(tables_dir).stream_log), report.cohort)
+
+
+def viewer_reach(spark, tables_dir, params=None, output_dir=None, since=None):
+    """Distinct viewers of each report period by country, from stored daily summaries."""
+    history = params.history_start if params else DEFAULT_HISTORY_START
+    return jobs.viewer_reach(spark, _paths(tables_dir), history, output_dir, since)
+
+
+def outage_alerts(spark, tables_dir, params=None, output_dir=None):
+    """Bring the alert table up to date with new files of the stream log and return the alerts that hold."""
+    paths, root = _paths(tables_dir), output_root(spark, output_dir)
+    tag = inputs_tag(paths.stream_log)
+    table = posixpath.join(root, "outage_alerts", tag)
+    start_outage_alerts(spark, paths.stream_log, table, posixpath.join(root, "outage_alerts_checkpoint", tag)).awaitTermination()
+    return current_alerts(spark, table)
+
+
 # ---- content and retention (October 2026 by default) ---------------------------------------------
 def genre_viewing(spark, tables_dir, params=None):
     """Play time by genre of churned customers against all other viewers."""

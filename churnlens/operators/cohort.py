@@ -14,9 +14,9 @@ from churnlens.sources.subscriptions import check_grace_columns, grace_columns
 COHORT_COLUMNS = ["cid", "subscription_id", "sub_start", "churn_date", "last_login", "country",
                   "payment_method", "offer_type", "dir_indir"]
 PERIOD_KEYS = ["period_id", "period_end"]
+HAS_CUSTOMER = "Customer_External_ID IS NOT NULL AND trim(Customer_External_ID) NOT IN ('', 'null')"
 #: Subscriptions that reports are about: no exclusion flag set or unknown, and a customer id.
-ELIGIBLE = ("non_commercial != 1 AND daily_weekly_flag != 1 AND promo != 1 "
-            "AND Customer_External_ID IS NOT NULL AND trim(Customer_External_ID) NOT IN ('', 'null')")
+ELIGIBLE = f"non_commercial != 1 AND daily_weekly_flag != 1 AND promo != 1 AND {HAS_CUSTOMER}"
 
 
 def periods_frame(spark: SparkSession, periods: Sequence[ReportPeriod]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions import labels as L
@@ -62,3 +62,25 @@ def failure_devices(loaded: DataFrame, no_viewing: DataFrame) -> DataFrame:
     return per_viewer.groupBy("deviceos", "cdn").agg(
         F.sum("sessions").alias("sessions"), F.count("*").alias("customers"),
         *(F.sum(name).alias(name) for name in list(sums)[1:]))
+
+
+def plan_switch(cohort: DataFrame, subscriptions: DataFrame, days: int = 90) -> DataFrame:
+    """What churned customers move to if their next subscription has another offer or payment method.
+
+    The next subscription is the first to start within ``days`` days after the churn date, or several of one day.
+    ``returned`` counts the customers of an offer and method who came back at all, ``move_share`` is the part that moved so.
+    """
+    old, new = ["offer_type", "payment_method"], ["new_offer_type", "new_payment_method"]
+    churned = cohort.selectExpr("cid", "subscription_id", "churn_date", *(f"{L.unknown_if_blank(name)} AS {name}" for name in old)).distinct()
+    starts = subscriptions.selectExpr(
+        "Customer_External_ID AS owner", "Subscription_ID AS new_id", "to_date(Subscription_start_date) AS new_start",
+        f"{L.unknown_if_blank('Offer_type')} AS new_offer_type", f"{L.unknown_if_blank('Payment_method')} AS new_payment_method")
+    order = Window.partitionBy("cid", "subscription_id", "churn_date", *old).orderBy("new_start")
+    moves = churned.join(
+        starts, F.expr(f"owner = cid AND new_id <> subscription_id AND datediff(new_start, churn_date) BETWEEN 1 AND {days}")
+    ).withColumn("place", F.rank().over(order)).where("place = 1").select("cid", *old, *new).distinct()
+    returned = moves.select("cid", *old).distinct().groupBy(old).agg(F.count("*").alias("returned"))
+    changed = moves.where("offer_type <> new_offer_type OR payment_method <> new_payment_method").groupBy(*old, *new).agg(
+        F.count("*").alias("customers"))
+    return changed.join(returned, old).select(
+        *old, *new, "customers", "returned", F.expr(L.share("customers", "returned")).alias("move_share"))

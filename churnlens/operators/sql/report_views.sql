@@ -296,4 +296,19 @@ offer_totals AS (
     SELECT coalesce(sum(customers), 0) AS offer_total,
            coalesce(sum(customers) FILTER (WHERE lower(dir_indir) = 'indirect'), 0) AS indirect
     FROM offer_mix
+),
+all_terms AS (
+    SELECT DISTINCT Customer_External_ID AS cid, Subscription_ID AS subscription_id,
+           CAST(Subscription_start_date AS DATE) AS sub_start,
+           coalesce(Subscription_calender_date_gp_30 - 30, Subscription_calender_date_gp_60 - 60,
+                    Subscription_calender_date_gp_90 - 90) AS term_end,
+           coalesce(non_commercial <> 1 AND daily_weekly_flag <> 1 AND promo <> 1, false) AS eligible
+    FROM subscriptions
+    WHERE Customer_External_ID IS NOT NULL AND trim(Customer_External_ID) NOT IN ('', 'null')
+      AND CAST(Subscription_start_date AS DATE) <= DATE '${end}'
+),
+viewer_log AS (
+    SELECT * REPLACE (coalesce(nullif(deviceos, ''), 'Unknown') AS deviceos, coalesce(nullif(cdn, ''), 'Unknown') AS cdn),
+           playingunixtimems IS NULL OR playingunixtimems <= 0 AS failed
+    FROM loaded WHERE viewerId NOT IN ('', 'null')
 )

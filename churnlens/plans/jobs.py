@@ -4,6 +4,7 @@ the customer fact table and the period labels."""
 from __future__ import annotations
 
 import calendar
+import datetime as dt
 import posixpath
 from collections.abc import Sequence
 
@@ -12,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions import labels
+from churnlens.operators import reach, terms
 from churnlens.operators.export_check import affected_rows, issue_counts
+from churnlens.operators.viewing import usable_sessions
 from churnlens.params import DEFAULT_HISTORY_START, ReportParams, ReportPeriod
 from churnlens.plans.outputs import METRIC_COLUMNS, REPORT_SECTIONS, metric_rows
 from churnlens.plans.report import ChurnReport
 from churnlens.plans.storage import inputs_tag, output_root, write_replacing
+from churnlens.sources.sessions import scan_sessions
 from churnlens.sources.subscriptions import available_graces, scan_subscribers
 from churnlens.sources.tables import TablePaths, read_report_periods, read_table
 
@@ -121,6 +125,33 @@ def export_check(spark: SparkSession, paths: TablePaths, grace_days: int, output
     return issue_counts(write_replacing(affected_rows(export, grace_days), path), export)
 
 
+def silent_subscribers(spark: SparkSession, paths: TablePaths, params: ReportParams, output_dir: str | None = None) -> DataFrame:
+    """Write the contact list of the period's last day (replaced on a rerun) and return it."""
+    day = params.period_end
+    usable = usable_sessions(scan_sessions(spark, paths.viewer_sessions, read_table(spark, paths.view_countries), day,
+                                           params.history_start), day)
+    path = posixpath.join(output_root(spark, output_dir), "silent_subscribers", inputs_tag(paths.names(), params.history_start),
+                          f"{day:%Y%m%d}")
+    return write_replacing(terms.silent_subscribers(scan_subscribers(spark, paths.subscriptions), usable, day), path)
+
+
+def viewer_reach(spark: SparkSession, paths: TablePaths, history_start=DEFAULT_HISTORY_START, output_dir: str | None = None,
+                 since: dt.date | str | None = None) -> DataFrame:
+    """Store a summary of each day's viewers up to the latest period end, and answer all periods from the summaries.
+
+    ``since`` leaves the summaries of earlier days as they are and reads no earlier session.
+    """
+    periods = read_report_periods(spark, paths.report_periods)
+    last = periods.agg(F.max("period_end")).first()[0]
+    if last is None:
+        raise ValueError("At least one report period is needed")
+    loaded = scan_sessions(spark, paths.viewer_sessions, read_table(spark, paths.view_countries), last, since or history_start)
+    path = posixpath.join(output_root(spark, output_dir), "daily_reach", inputs_tag(paths.names(), history_start))
+    reach.daily_reach(loaded).repartition("day").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic" if since else "static").partitionBy("day").parquet(path)
+    return reach.viewer_reach(spark.read.schema(reach.DAILY_REACH).parquet(path), periods)
+
+
 def multi_period_report(
     spark: SparkSession,
     paths: TablePaths,

@@ -24,6 +24,8 @@ class TablePaths:
     error_causes: str
     report_periods: str
     catalogue: str | None = None
+    subscriptions_before: str | None = None
+    stream_log: str | None = None
 
     @classmethod
     def from_folder(cls, folder: str) -> "TablePaths":
@@ -31,7 +33,8 @@ class TablePaths:
             return os.path.join(folder, f"{name}.parquet")
 
         return cls(p("subscriptions"), p("viewer_sessions"), p("view_countries"), p("payment_methods"),
-                   p("error_causes"), p("report_periods"), p("catalogue"))
+                   p("error_causes"), p("report_periods"), p("catalogue"), p("subscriptions_before"),
+                   p("stream_log"))
 
     def names(self) -> list[str]:
         """What tells these tables from others: each path, or a hash of a loaded table's plan."""

@@ -1,7 +1,7 @@
 """A running daily table of failed playback by device and delivery edge.
 
 Each micro-batch of new session files is reduced to counts and written under its own number. A batch that
-is repeated after a stop replaces what it wrote before, so no session is lost or counted twice, and a
+is repeated after a stop adds nothing to what it wrote before, so no session is lost or counted twice, and a
 session counts for its own day however late it arrives.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions import labels as L
 from churnlens.params import DEFAULT_HISTORY_START
+from churnlens.streaming.parts import write_once
 from churnlens.streaming.session_load import session_stream
 
 #: ``viewer`` is set for failed sessions only: good ones of all viewers share a row.
@@ -23,11 +24,10 @@ def update_playback_health(spark: SparkSession, source_path: str, view_countries
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Add all session files not yet counted to the table at ``table_path`` and return its daily figures."""
     # The table has a part from the start, so it can be read before the first sessions arrive.
-    spark.createDataFrame([], COUNTS).write.mode("overwrite").parquet(f"{table_path}/batch=-1")
+    write_once(spark.createDataFrame([], COUNTS), f"{table_path}/batch=-1")
     query = (
         session_stream(spark, source_path, view_countries, history_start, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda batch, number: session_counts(batch).write.mode("overwrite").parquet(
-            f"{table_path}/batch={number}"))
+        .writeStream.foreachBatch(lambda batch, number: write_once(session_counts(batch), f"{table_path}/batch={number}"))
         .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
     query.awaitTermination()
     return playback_health(spark, table_path)

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["subscriptions", "viewer_sessions", "view_countries", "payment_methods", "error_causes", "report_periods",
-          "catalogue"]
+          "catalogue", "subscriptions_before", "stream_log"]
 
 
 def duckdb_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
