@@ -15,6 +15,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import content, failure_history, followup, retention, terms
+from churnlens.operators import error_patterns as patterns
+from churnlens.operators import loss_factors as factors
 from churnlens.operators import noview as noview_ops
 from churnlens.operators import viewing as viewing_ops
 from churnlens.operators.export_changes import export_changes as changed_rows
@@ -342,6 +344,13 @@ def failure_runs(spark, tables_dir, params=None):
     return failure_history.failure_runs(scan_sessions(spark, tables_dir, params or LATEST_MONTH))
 
 
+def error_patterns(spark, tables_dir, params=None):
+    """Patterns of the playback errors that no known cause covers, from the session log and the stream log."""
+    sessions = scan_sessions(spark, tables_dir, params or LATEST_MONTH)
+    return patterns.error_patterns(patterns.unknown_errors(sessions).unionAll(
+        patterns.unknown_errors(read_table(spark, _paths(tables_dir).stream_log))))
+
+
 def parallel_streams(spark, tables_dir, params=None):
     """Streams that each viewer runs at the same time, and whether the viewer churned."""
     report = _report(spark, tables_dir, params or LATEST_MONTH)
@@ -390,6 +399,12 @@ def churn_risk(spark, tables_dir, params=None):
     return retention.churn_risk(subscriptions, usable_sessions(spark, tables_dir, p), p)
 
 
+def loss_factors(spark, tables_dir, params=None):
+    """Warning signs that customers who left showed more often than similar ones who stayed."""
+    p = params or LATEST_MONTH
+    return factors.loss_factors(_subscriptions(spark, tables_dir), scan_sessions(spark, tables_dir, p), p)
+
+
 def playback_health(spark, tables_dir, params=None, output_dir=None):
     """Bring the daily table of failed playback up to date with new session files."""
     paths, root = _paths(tables_dir), output_root(spark, output_dir)

@@ -16,8 +16,8 @@ from churnlens.params import LATEST_MONTH, ReportParams
 SQL_DIR = os.path.join(os.path.dirname(__file__), "operators", "sql")
 SHARED_VIEWS = "report_views"
 #: Figures that describe the latest month unless told otherwise.
-OF_LATEST_MONTH = {"failure_change", "failure_runs", "genre_viewing", "last_titles", "parallel_streams", "plan_switch",
-                   "segment_rates", "signup_retention", "silent_subscribers", "term_viewing", "viewer_match"}
+OF_LATEST_MONTH = {"failure_change", "failure_runs", "genre_viewing", "last_titles", "loss_factors", "parallel_streams",
+                   "plan_switch", "segment_rates", "signup_retention", "silent_subscribers", "term_viewing", "viewer_match"}
 
 
 def oracle_names() -> list[str]:

@@ -147,7 +147,7 @@ def viewer_reach(spark: SparkSession, paths: TablePaths, history_start=DEFAULT_H
         raise ValueError("At least one report period is needed")
     loaded = scan_sessions(spark, paths.viewer_sessions, read_table(spark, paths.view_countries), last, since or history_start)
     path = posixpath.join(output_root(spark, output_dir), "daily_reach", inputs_tag(paths.names(), history_start))
-    reach.daily_reach(loaded).repartition("day").write.mode("overwrite").option(
+    reach.daily_reach(loaded).repartition(spark.sparkContext.defaultParallelism, "day").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic" if since else "static").partitionBy("day").parquet(path)
     return reach.viewer_reach(spark.read.schema(reach.DAILY_REACH).parquet(path), periods)
 
