@@ -24,6 +24,7 @@ FIRST_LEVEL = 25
 #: A row is known by its id and the hash of its text, as ids may repeat; equal rows are cut alike.
 _ROW = ["id", "key"]
 _WINDOWS = "id long, key long, same binary, hashes array<long>, starts array<int>"
+_WORD = r"[^ \t-\r]+"
 #: Stands for all windows of a document.
 _ALL = -1
 
@@ -55,11 +56,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         copies.select(*_ROW, F.array(F.lit(_ALL)).alias("places")))
     # The row travels as one column, so that its names cannot clash with those used here.
     rows = docs.select(F.struct("*").alias("row"), *row)
-    cut = rows.join(spans, _ROW, "left").withColumn(
-        "cut", _cut(window)(F.col("row").getField(text_col).cast("string"), F.col("places")))
+    # Texts without a repeated passage don't leave the JVM.
+    text, repeats = F.col("row").getField(text_col).cast("string"), F.col("places").isNotNull()
+    cut = rows.join(spans, _ROW, "left").withColumn("cut", _cut(window)(F.when(repeats, text), F.col("places")))
+    words = F.when(repeats, F.col("cut.n_words")).otherwise(F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)))
     return cut.select(
-        *(F.col("cut.text" if name == text_col else f"row.`{name}`").alias(name) for name in docs.columns),
-        "cut.n_words", "cut.n_removed")
+        *(F.when(repeats, F.col("cut.text")).otherwise(text).alias(name) if name == text_col else F.col(f"row.`{name}`")
+          for name in docs.columns), words.cast("long").alias("n_words"), "cut.n_removed")
 
 
 def _later_copies(found: DataFrame) -> DataFrame:
