@@ -11,6 +11,8 @@ written table.
 from __future__ import annotations
 
 import posixpath
+import weakref
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,12 +44,31 @@ def _subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src_subs.scan_subscribers(spark, _paths(tables_dir).subscriptions)
 
 
-def _report(spark: SparkSession, tables_dir: str, params: ReportParams | None) -> ChurnReport:
-    return ChurnReport.single(spark, _paths(tables_dir), params or ReportParams())
+#: Reports whose figure is no longer in use.
+_unused: list[ChurnReport] = []
+
+
+def _of_report(spark: SparkSession, tables_dir: str, params: ReportParams | None,
+               figure: Callable[[ChurnReport], DataFrame]) -> DataFrame:
+    """One figure of a report that reads the session log once.
+
+    The report keeps what it persisted for as long as the caller keeps the figure; it is released before the next one.
+    """
+    release_figures()
+    report = ChurnReport.single(spark, _paths(tables_dir), params or ReportParams())
+    frame = figure(report)
+    weakref.finalize(frame, _unused.append, report).atexit = False
+    return frame
+
+
+def release_figures() -> None:
+    """Drop what was persisted for figures that are no longer in use."""
+    while _unused:
+        _unused.pop().release()
 
 
 def _figure(spark, tables_dir, params, figure: str, attr: str | None = None) -> DataFrame:
-    return for_one_period(getattr(_report(spark, tables_dir, params), attr or figure), figure)
+    return _of_report(spark, tables_dir, params, lambda report: for_one_period(getattr(report, attr or figure), figure))
 
 
 # ---- sources ------------------------------------------------------------------------------------
@@ -129,7 +150,8 @@ def no_viewing_customers(spark, tables_dir, params=None):
 
 
 def no_session_customers(spark, tables_dir, params=None):
-    return for_one_period(noview_ops.no_session_customers(_report(spark, tables_dir, params).status), "no_viewing")
+    return _of_report(spark, tables_dir, params, lambda report: for_one_period(
+        noview_ops.no_session_customers(report.status), "no_viewing"))
 
 
 def no_viewing_sessions(spark, tables_dir, params=None):
@@ -250,7 +272,8 @@ def cause_summary(spark, tables_dir, params=None):
 
 
 def cause_top_countries(spark, tables_dir, params=None, k: int = 4):
-    return for_one_period(_report(spark, tables_dir, params).cause_top_countries(k), "cause_top_countries")
+    return _of_report(spark, tables_dir, params, lambda report: for_one_period(
+        report.cause_top_countries(k), "cause_top_countries"))
 
 
 def repeat_hotspots(spark, tables_dir, params=None):
@@ -280,32 +303,29 @@ def reconciliation(spark, tables_dir, params=None):
 # ---- around the churn date ----------------------------------------------------------------------
 def winback(spark, tables_dir, params=None):
     """Churned customers who came back, by payment method and offer (October 2026 by default)."""
-    report = _report(spark, tables_dir, params or LATEST_MONTH)
-    return followup.winback(report.cohort, report.subscriptions)
+    return _of_report(spark, tables_dir, params or LATEST_MONTH, lambda report: followup.winback(report.cohort, report.subscriptions))
 
 
 def viewing_decay(spark, tables_dir, params=None):
     """Weekly play time of churned customers before they left (October 2026 by default)."""
     p = params or LATEST_MONTH
-    return followup.viewing_decay(_report(spark, tables_dir, p).cohort, usable_sessions(spark, tables_dir, p))
+    return _of_report(spark, tables_dir, p, lambda report: followup.viewing_decay(
+        report.cohort, usable_sessions(spark, tables_dir, p)))
 
 
 def failure_devices(spark, tables_dir, params=None):
     """Failed sessions of the no-viewing group by device and delivery edge (October 2026 by default)."""
-    report = _report(spark, tables_dir, params or LATEST_MONTH)
-    return followup.failure_devices(report.loaded, report.no_viewing)
+    return _of_report(spark, tables_dir, params or LATEST_MONTH, lambda report: followup.failure_devices(report.loaded, report.no_viewing))
 
 
 def plan_switch(spark, tables_dir, params=None):
     """Offers and payment methods that churned customers move to when they come back."""
-    report = _report(spark, tables_dir, params or LATEST_MONTH)
-    return followup.plan_switch(report.cohort, report.subscriptions)
+    return _of_report(spark, tables_dir, params or LATEST_MONTH, lambda report: followup.plan_switch(report.cohort, report.subscriptions))
 
 
 def segment_rates(spark, tables_dir, params=None):
     """Share of churned customers who never watched, by country, payment method and offer with all subtotals."""
-    report = _report(spark, tables_dir, params or LATEST_MONTH)
-    return rates_by_segment(report.cohort, report.status).drop("period_id")
+    return _of_report(spark, tables_dir, params or LATEST_MONTH, lambda report: rates_by_segment(report.cohort, report.status).drop("period_id"))
 
 
 # ---- subscription terms (October 2026 by default) -------------------------------------------------
@@ -353,8 +373,7 @@ def error_patterns(spark, tables_dir, params=None):
 
 def parallel_streams(spark, tables_dir, params=None):
     """Streams that each viewer runs at the same time, and whether the viewer churned."""
-    report = _report(spark, tables_dir, params or LATEST_MONTH)
-    return streams_at_once(read_table(spark, _paths(tables_dir).stream_log), report.cohort)
+    return _of_report(spark, tables_dir, params or LATEST_MONTH, lambda report: streams_at_once(read_table(spark, _paths(tables_dir).stream_log), report.cohort))
 
 
 def viewer_reach(spark, tables_dir, params=None, output_dir=None, since=None):
@@ -375,14 +394,12 @@ def outage_alerts(spark, tables_dir, params=None, output_dir=None):
 # ---- content and retention (October 2026 by default) ---------------------------------------------
 def genre_viewing(spark, tables_dir, params=None):
     """Play time by genre of churned customers against all other viewers."""
-    report = _report(spark, tables_dir, params or LATEST_MONTH)
-    return content.genre_viewing(report.cohort, report.loaded, read_table(spark, _paths(tables_dir).catalogue))
+    return _of_report(spark, tables_dir, params or LATEST_MONTH, lambda report: content.genre_viewing(report.cohort, report.loaded, read_table(spark, _paths(tables_dir).catalogue)))
 
 
 def last_titles(spark, tables_dir, params=None):
     """The titles after which churned customers watched nothing more."""
-    report = _report(spark, tables_dir, params or LATEST_MONTH)
-    return content.last_titles(report.cohort, report.loaded, read_table(spark, _paths(tables_dir).catalogue))
+    return _of_report(spark, tables_dir, params or LATEST_MONTH, lambda report: content.last_titles(report.cohort, report.loaded, read_table(spark, _paths(tables_dir).catalogue)))
 
 
 def signup_retention(spark, tables_dir, params=None):

@@ -21,6 +21,10 @@ from churnlens.operators.cohort import PERIOD_KEYS
 from churnlens.params import as_date
 
 
+#: Up to some millions of customers few other viewers pass; beyond, the filter lets more through but stays as small.
+FILTER_BITS = 1 << 24
+
+
 def day_after(day) -> str:
     """Midnight after ``day`` as a zone-less timestamp literal (a sargable upper bound)."""
     return f"TIMESTAMP_NTZ'{(as_date(day) + dt.timedelta(days=1)).isoformat()} 00:00:00'"
@@ -46,6 +50,20 @@ def usable_sessions(loaded: DataFrame, period_end) -> DataFrame:
     )
 
 
+def sessions_of(loaded: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sessions whose viewer is among ``customers`` (cid), and the few others that share a mark with one.
+
+    Each customer sets one bit of a bitmap, a Bloom filter with one hash. It has at most ``FILTER_BITS`` / 64 rows
+    however many customers there are, so it can always be broadcast, and the log is cut down where it is read. An exact
+    join must follow.
+    """
+    place = f"pmod(xxhash64({{}}), {FILTER_BITS})"
+    marks = customers.selectExpr(f"{place.format('cid')} AS place").groupBy(F.expr("place div 64 AS word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(place % 64))) AS marks"))
+    return loaded.join(F.broadcast(marks), F.expr(f"{place.format('viewerId')} div 64 = word")).where(
+        f"getbit(marks, int({place.format('viewerId')} % 64)) = 1").drop("word", "marks")
+
+
 def session_day_facts(loaded: DataFrame) -> DataFrame:
     """One row per (viewerId, day, zero_play, missing_asset, startup_flag, cause).
 

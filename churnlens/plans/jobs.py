@@ -3,12 +3,10 @@ the customer fact table and the period labels."""
 
 from __future__ import annotations
 
-import calendar
 import datetime as dt
 import posixpath
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,30 +39,20 @@ def all_metric_rows(report: ChurnReport) -> DataFrame:
     return _union([metric_rows(getattr(report, figure), figure, section) for figure, section in REPORT_SECTIONS])
 
 
-def _persist_core(report: ChurnReport) -> list[DataFrame]:
-    """Keep the compact per-customer frames that all figures share, so guards and the write reuse them."""
-    kept = [report.cohort, report.status, report.startup_per_customer]
-    for f in kept:
-        f.persist(StorageLevel.MEMORY_AND_DISK)
-    return kept
+def _run_name(report: ChurnReport) -> str:
+    """Names the periods and the grace length of a report, for the folder of its output."""
+    rows = period_dim(report.periods).orderBy("period_id").collect()  # one or two
+    return f"{'-'.join(row.file_tag for row in rows)}_{rows[0].grace_label}"
 
 
-def period_file_tag(period: ReportPeriod) -> str:
-    """File tag of a period: 'Sep2026' for a whole month, else 'YYYYMMDD-YYYYMMDD'."""
-    s, e = period.start, period.end
-    full = s.day == 1 and (s.year, s.month) == (e.year, e.month) and e.day == calendar.monthrange(e.year, e.month)[1]
-    return e.strftime("%b%Y") if full else f"{s:%Y%m%d}-{e:%Y%m%d}"
-
-
-def _check_reportable(report: ChurnReport, periods: Sequence[ReportPeriod]) -> None:
+def _check_reportable(report: ChurnReport) -> None:
     """Fail when a period has no churned customers, or none who tried to watch and failed."""
-    found = {r["period_id"]: r for r in report.zero_split.select("period_id", "total", "failed").collect()}
-    for p in periods:
-        counts = found.get(p.period_id)
-        if counts is None or counts["total"] == 0:
-            raise ValueError(f"No churned customers found for {p.start} to {p.end} ({p.grace_days}-day grace period).")
-        if counts["failed"] == 0:
-            raise ValueError(f"Nobody in the no-viewing group tried and failed for {p.start} to {p.end}.")
+    for row in report.periods.join(report.zero_split, "period_id").collect():
+        span = f"{row.period_start} to {row.period_end} with {row.grace_days} days of grace"
+        if not row.total:
+            raise ValueError(f"nothing to report: no customer churned from {span}")
+        if not row.failed:
+            raise ValueError(f"no failures to report: of those without viewing, none tried to play ({span})")
 
 
 def churn_report(
@@ -79,18 +67,11 @@ def churn_report(
     is empty, or nobody tried and failed. Failed reconciliation checks are reported as rows with
     value 0, never raised. The metrics file of the period is replaced on a rerun.
     """
-    period = params.period
-    report = ChurnReport.single(spark, paths, params, durable=True)
-    kept = _persist_core(report)
-    try:
-        _check_reportable(report, [period])
+    with ChurnReport.single(spark, paths, params, durable=True) as report:
+        _check_reportable(report)
         path = posixpath.join(output_root(spark, output_dir), "metrics", inputs_tag(paths.names(), params.history_start),
-                              f"{period_file_tag(period)}_grace{period.grace_days}")
+                              _run_name(report))
         written = write_replacing(all_metric_rows(report).drop("period_id").repartition(1), path)
-    finally:
-        for f in kept:
-            f.unpersist()
-        report.release()
     return written.select(*METRIC_COLUMNS)
 
 
@@ -102,20 +83,14 @@ def report_change(spark: SparkSession, paths: TablePaths, earlier: ReportParams,
     ``later``. Fails like :func:`churn_report` when one of the two reports would. Replaced on a rerun.
     """
     periods = [ReportPeriod(n, p.period_start, p.period_end, later.grace_days) for n, p in enumerate((earlier, later))]
-    report = ChurnReport.from_tables(spark, paths, periods, later.history_start, durable=True)
-    kept = _persist_core(report)
-    try:
-        _check_reportable(report, periods)
+    with ChurnReport.from_tables(spark, paths, periods, later.history_start, durable=True) as report:
+        _check_reportable(report)
         sides = (F.max(F.when(F.col("period_id") == n, F.col("value"))).alias(side)
                  for n, side in enumerate(("earlier", "later")))
         rows = all_metric_rows(report).groupBy("section", "key1", "key2", "measure").agg(*sides)
         path = posixpath.join(output_root(spark, output_dir), "changes", inputs_tag(paths.names(), later.history_start),
-                              f"{'-'.join(map(period_file_tag, periods))}_grace{later.grace_days}")
+                              _run_name(report))
         return write_replacing(rows.withColumn("change", F.col("later") - F.col("earlier")).coalesce(1), path)
-    finally:
-        for f in kept:
-            f.unpersist()
-        report.release()
 
 
 def export_check(spark: SparkSession, paths: TablePaths, grace_days: int, output_dir: str | None = None) -> DataFrame:
@@ -167,30 +142,33 @@ def multi_period_report(
     """
     if periods is None:
         periods = read_report_periods(spark, paths.report_periods)
-    report = ChurnReport.from_tables(spark, paths, periods, history_start, durable=True)
-    usable = report.zero_split.where((F.col("total") > 0) & (F.col("failed") > 0)).select("period_id")
-    rows = all_metric_rows(report).join(usable, "period_id", "left_semi")
-    path = posixpath.join(output_root(spark, output_dir), "metrics_by_period", inputs_tag(paths.names(), history_start))
-    written = write_replacing(rows.repartition("period_id"), path, partition_by="period_id")
-    report.release()
+    with ChurnReport.from_tables(spark, paths, periods, history_start, durable=True) as report:
+        usable = report.zero_split.where((F.col("total") > 0) & (F.col("failed") > 0)).select("period_id")
+        rows = all_metric_rows(report).join(usable, "period_id", "left_semi")
+        path = posixpath.join(output_root(spark, output_dir), "metrics_by_period", inputs_tag(paths.names(), history_start))
+        written = write_replacing(rows.repartition("period_id"), path, partition_by="period_id")
     return written.select(
         F.col("period_id").cast("bigint").alias("period_id"), *METRIC_COLUMNS)
 
 
-def multi_grace_report(spark: SparkSession, paths: TablePaths, params: ReportParams) -> DataFrame:
+def _comparison(report: ChurnReport, rows: DataFrame, name: str, output_dir: str | None, *inputs: object) -> DataFrame:
+    """Write a comparison of few rows, so that the report behind it can be released. Replaced on a rerun."""
+    path = posixpath.join(output_root(report.spark, output_dir), name, inputs_tag(*inputs))
+    return write_replacing(rows.coalesce(1), path)
+
+
+def multi_grace_report(spark: SparkSession, paths: TablePaths, params: ReportParams, output_dir: str | None = None) -> DataFrame:
     """Cohort and viewing figures of one period under the 30, 60 and 90-day grace lengths, as far as present, in one job."""
     graces = [g for g in available_graces(scan_subscribers(spark, paths.subscriptions).columns) if g in COMPARED_GRACES]
     periods = [ReportPeriod(g, params.period_start, params.period_end, g) for g in graces]
-    report = ChurnReport.from_tables(spark, paths, periods, params.history_start, durable=True)
-    win = report.viewing_buckets.groupBy("period_id").agg(
-        F.sum(F.when(F.col("bucket") == "No viewing", F.col("win_customers"))).cast("bigint").alias("win_none"),
-        F.sum(F.when(F.col("bucket") == ">10 min", F.col("win_customers"))).cast("bigint").alias("win_over_10"),
-    )
-    return (
-        report.cohort_size.join(report.zero_split, "period_id").join(win, "period_id")
-        .select(F.col("period_id").cast("int").alias("grace_days"), "customers", "subscription_rows", "zero",
-                "failed", "nosess", "win_none", "win_over_10")
-    )
+    with ChurnReport.from_tables(spark, paths, periods, params.history_start, durable=True) as report:
+        win = report.viewing_buckets.groupBy("period_id").agg(
+            F.sum(F.when(F.col("bucket") == "No viewing", F.col("win_customers"))).cast("bigint").alias("win_none"),
+            F.sum(F.when(F.col("bucket") == ">10 min", F.col("win_customers"))).cast("bigint").alias("win_over_10"))
+        rows = report.cohort_size.join(report.zero_split, "period_id").join(win, "period_id").select(
+            F.col("period_id").cast("int").alias("grace_days"), "customers", "subscription_rows", "zero", "failed", "nosess",
+            "win_none", "win_over_10")
+        return _comparison(report, rows, "graces", output_dir, paths.names(), params)
 
 
 def period_trend(
@@ -198,16 +176,17 @@ def period_trend(
     paths: TablePaths,
     periods: Sequence[ReportPeriod] | None = None,
     history_start=DEFAULT_HISTORY_START,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Headline figures of every report period side by side (a period with an empty cohort gives zeros)."""
     if periods is None:
         periods = read_report_periods(spark, paths.report_periods)
-    report = ChurnReport.from_tables(spark, paths, periods, history_start, durable=True)
-    return (
-        report.zero_split.join(report.viewing_rollup.select("period_id", "any_over_10"), "period_id")
-        .join(report.login_rollup.select("period_id", "over_90"), "period_id")
-        .select("period_id", "total", "zero", "failed", "nosess", "any_over_10", "over_90", "zero_share")
-    )
+    run = periods.semanticHash() if isinstance(periods, DataFrame) else periods
+    with ChurnReport.from_tables(spark, paths, periods, history_start, durable=True) as report:
+        rows = report.zero_split.join(report.viewing_rollup.select("period_id", "any_over_10"), "period_id").join(
+            report.login_rollup.select("period_id", "over_90"), "period_id").select(
+            "period_id", "total", "zero", "failed", "nosess", "any_over_10", "over_90", "zero_share")
+        return _comparison(report, rows, "trend", output_dir, paths.names(), history_start, run)
 
 
 CUSTOMER_FACT_COLUMNS = ["cid", "win_mins", "any_mins", "any_bucket", "wtype", "no_viewing", "tried", "attempts",
@@ -229,13 +208,10 @@ def customer_fact_frame(report: ChurnReport) -> DataFrame:
 def customer_facts(spark: SparkSession, paths: TablePaths, params: ReportParams, output_dir: str | None = None
                    ) -> DataFrame:
     """Write the customer fact table of one period (replaced on rerun) and return it."""
-    period = params.period
-    report = ChurnReport.single(spark, paths, params, durable=True)
-    path = posixpath.join(output_root(spark, output_dir), "customer_facts", inputs_tag(paths.names(), params.history_start),
-                          f"{period_file_tag(period)}_grace{period.grace_days}")
-    written = write_replacing(customer_fact_frame(report).select(*CUSTOMER_FACT_COLUMNS), path)
-    report.release()
-    return written
+    with ChurnReport.single(spark, paths, params, durable=True) as report:
+        path = posixpath.join(output_root(spark, output_dir), "customer_facts",
+                              inputs_tag(paths.names(), params.history_start), _run_name(report))
+        return write_replacing(customer_fact_frame(report).select(*CUSTOMER_FACT_COLUMNS), path)
 
 
 def period_dim(report_periods: DataFrame) -> DataFrame:
@@ -258,5 +234,5 @@ def period_dim(report_periods: DataFrame) -> DataFrame:
 
 __all__ = [
     "all_metric_rows", "churn_report", "report_change", "export_check", "multi_period_report",
-    "multi_grace_report", "period_trend", "customer_facts", "customer_fact_frame", "period_dim", "period_file_tag",
+    "multi_grace_report", "period_trend", "customer_facts", "customer_fact_frame", "period_dim",
 ]

@@ -8,7 +8,7 @@ Data flow::
 
     subscriptions --(flags, status, churn date per period)--> cohort --> customers (period, cid)
     sessions --(source filter up to the latest period end)--> loaded
-        --(map-side pre-aggregation)--> facts (viewer, day, flags)
+        --(filter of cohort customers)--(map-side pre-aggregation)--> facts (viewer, day, flags)
     customers LEFT JOIN facts ON cid = viewer AND day <= period_end --> joined
         --> flags (period, cid, session flags) --> activity (period, cid)
         --> no-viewing / tried / primary cause --> status
@@ -31,7 +31,7 @@ from churnlens.operators import failures as fl
 from churnlens.operators import noview as nvw
 from churnlens.operators import viewing as vw
 from churnlens.params import DEFAULT_HISTORY_START, ReportParams, ReportPeriod
-from churnlens.plans.storage import write_replacing
+from churnlens.plans.storage import remove_table, write_replacing
 from churnlens.sources.sessions import scan_sessions
 from churnlens.sources.subscriptions import scan_subscribers
 from churnlens.sources.tables import TablePaths, read_table
@@ -65,6 +65,7 @@ class ChurnReport:
         self._cache = cache
         self._durable = durable
         self._kept: list[DataFrame] = []
+        self._written: list[str] = []
 
     def _keep(self, df: DataFrame, durable: bool = False) -> DataFrame:
         """Persist a compact frame that many figures share (memory, spilling to disk).
@@ -79,17 +80,28 @@ class ChurnReport:
         if durable and self._durable:
             folder = self.spark.sparkContext.getCheckpointDir()
             if folder:
-                return write_replacing(df, posixpath.join(folder, f"report-{uuid.uuid4().hex}"))
+                self._written.append(posixpath.join(folder, f"report-{uuid.uuid4().hex}"))
+                return write_replacing(df, self._written[-1])
         if self._cache:
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._kept.append(df)
         return df
 
     def release(self) -> None:
-        """Drop the frames this report persisted."""
-        for df in self._kept:
-            df.unpersist()
-        self._kept.clear()
+        """Drop the frames this report persisted and delete the tables it wrote for itself.
+
+        Figures of a durable report must have been written or collected by then.
+        """
+        while self._kept:
+            self._kept.pop().unpersist()
+        while self._written:
+            remove_table(self.spark, self._written.pop())
+
+    def __enter__(self) -> "ChurnReport":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.release()
 
     @classmethod
     def from_tables(
@@ -99,6 +111,7 @@ class ChurnReport:
         periods: Sequence[ReportPeriod] | DataFrame,
         history_start=DEFAULT_HISTORY_START,
         durable: bool = False,
+        cache: bool = True,
     ) -> "ChurnReport":
         """Read the input tables; the sessions are loaded once for the latest period end."""
         if isinstance(periods, DataFrame):
@@ -112,12 +125,12 @@ class ChurnReport:
         loaded = scan_sessions(spark, paths.viewer_sessions, read_table(spark, paths.view_countries), last_end,
                                history_start)
         return cls(subs, loaded, periods, read_table(spark, paths.payment_methods),
-                   read_table(spark, paths.error_causes), durable=durable)
+                   read_table(spark, paths.error_causes), cache=cache, durable=durable)
 
     @classmethod
     def single(cls, spark: SparkSession, paths: TablePaths, params: ReportParams,
-               durable: bool = False) -> "ChurnReport":
-        return cls.from_tables(spark, paths, [params.period], params.history_start, durable)
+               durable: bool = False, cache: bool = True) -> "ChurnReport":
+        return cls.from_tables(spark, paths, [params.period], params.history_start, durable, cache)
 
     # ---- cohort ------------------------------------------------------------------------------
     @cached_property
@@ -141,7 +154,7 @@ class ChurnReport:
     # ---- viewing -----------------------------------------------------------------------------
     @cached_property
     def facts(self) -> DataFrame:
-        return vw.session_day_facts(self.loaded)
+        return vw.session_day_facts(vw.sessions_of(self.loaded, self.customers))
 
     @cached_property
     def joined(self) -> DataFrame:
@@ -190,7 +203,7 @@ class ChurnReport:
 
     @cached_property
     def no_viewing_sessions(self) -> DataFrame:
-        return nvw.no_viewing_sessions(self.loaded, self.no_viewing)
+        return nvw.no_viewing_sessions(vw.sessions_of(self.loaded, self.no_viewing), self.no_viewing)
 
     @cached_property
     def zero_split(self) -> DataFrame:

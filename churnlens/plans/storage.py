@@ -38,6 +38,12 @@ def inputs_tag(*inputs: object) -> str:
     return hashlib.sha1(repr(inputs).encode()).hexdigest()[:12]
 
 
+def remove_table(spark: SparkSession, path: str) -> None:
+    """Delete a table that this run wrote for its own use."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
 def write_replacing(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as parquet at ``path``, replacing an earlier run, and return the written table.
 

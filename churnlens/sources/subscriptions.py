@@ -47,11 +47,7 @@ def check_grace_columns(columns: list[str], grace_days: int) -> None:
     """Fail when the status/date pair of ``grace_days`` is missing, listing the grace columns that exist."""
     missing = [c for c in grace_columns(grace_days) if c not in columns]
     if missing:
-        available = sorted(c for c in columns if c.startswith(STATUS_PREFIX))
-        raise ValueError(
-            f"Columns {' / '.join(missing)} not found in the subscription export. "
-            f"Grace periods available: {available}"
-        )
+        raise ValueError(f"the export lacks {', '.join(missing)}; it has the grace lengths {available_graces(columns)}")
 
 
 def subscription_schema(graces: list[int]) -> T.StructType:

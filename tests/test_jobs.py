@@ -8,6 +8,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from churnlens import entrypoints
+from churnlens.operators.viewing import sessions_of
 from churnlens.params import ReportParams, ReportPeriod
 from churnlens.plans import jobs
 from churnlens.plans.outputs import METRIC_COLUMNS, REPORT_SECTIONS, metric_rows
@@ -48,11 +50,11 @@ def test_churn_report_equals_figures_alone_and_rerun_replaces(spark, paths, scra
 def test_churn_report_guards(spark, paths, scratch):
     with pytest.raises(ValueError):
         ReportParams("2026-09-30", "2026-09-01", 90)
-    with pytest.raises(ValueError, match="Grace periods available"):
+    with pytest.raises(ValueError, match="it has the grace lengths"):
         jobs.churn_report(spark, paths, ReportParams("2026-09-01", "2026-09-30", 45), scratch)
-    with pytest.raises(ValueError, match="No churned customers"):
+    with pytest.raises(ValueError, match="nothing to report"):
         jobs.churn_report(spark, paths, ReportParams("2031-01-01", "2031-01-31", 90), scratch)
-    assert not os.path.exists(os.path.join(scratch, "metrics", "Jan2031_grace90"))
+    assert not os.path.exists(os.path.join(scratch, "metrics"))
 
 
 def test_multi_period_report_equals_single_runs(spark, paths, scratch):
@@ -147,3 +149,46 @@ def test_stream_load_survives_restart(spark, odd, scratch):
     assert got == want, diff(got, want)
     assert first <= len(want)
     assert load_sessions_stream(spark, src, countries, table, checkpoint).count() == len(want)
+
+
+def persisted(spark) -> int:
+    return spark.sparkContext._jsc.getPersistentRDDs().size()
+
+
+def test_nothing_is_left_behind(spark, paths, scratch):
+    entrypoints.release_figures()
+    before, folder = persisted(spark), spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    jobs.churn_report(spark, paths, SEPT, scratch)
+    jobs.period_trend(spark, paths, [SEPT.period], output_dir=scratch)
+    jobs.multi_grace_report(spark, paths, SEPT, scratch)
+    with pytest.raises(ValueError):
+        jobs.churn_report(spark, paths, ReportParams("2031-01-01", "2031-01-31", 90), scratch)
+    assert persisted(spark) == before
+    assert not [name for name in os.listdir(folder) if name.startswith("report-")]
+
+
+def test_a_figure_is_released_after_use(spark, sf001):
+    entrypoints.release_figures()
+    before = persisted(spark)
+    figure = entrypoints.zero_split(spark, sf001, SEPT)
+    rows = figure.collect()
+    entrypoints.release_figures()
+    assert persisted(spark) > before and figure.collect() == rows
+    del figure
+    entrypoints.release_figures()
+    assert persisted(spark) == before
+
+
+def test_log_is_cut_to_the_cohort_before_the_shuffle(spark, paths, capsys):
+    report = ChurnReport.single(spark, paths, SEPT, cache=False)
+    capsys.readouterr()
+    report.flags.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan parquet [viewerid") == 1
+    log = plan[: plan.index("FileScan parquet [viewerid")]
+    assert log.rindex("BroadcastHashJoin") > log.rindex("Exchange hashpartitioning(viewerId")
+    customers = report.customers.select("cid")
+    kept = sessions_of(report.loaded, customers)
+    mine = (F.col("viewerId") == F.col("cid"))
+    assert kept.join(customers, mine, "left_semi").count() == report.loaded.join(customers, mine, "left_semi").count()
+    assert kept.count() < report.loaded.count() / 2

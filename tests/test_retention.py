@@ -68,7 +68,7 @@ def test_report_change_swaps_with_its_periods(spark, sf001, scratch):
     for params, side in ((september, "earlier"), (october, "later")):
         alone = spark_rows(jobs.churn_report(spark, paths, params, scratch).where("value IS NOT NULL"))
         assert spark_rows(there.where(f"{side} IS NOT NULL").select(*keys, side)) == alone
-    with pytest.raises(ValueError, match="No churned customers"):
+    with pytest.raises(ValueError, match="nothing to report"):
         jobs.report_change(spark, paths, ReportParams("2031-01-01", "2031-01-31", 90), october, scratch)
 
 
