@@ -60,7 +60,8 @@ def layered_graph(points: np.ndarray, neighbours: int = NEIGHBOURS) -> list[np.n
     """Neighbour arrays from the top layer down; a layer holds the first rows of ``points``.
 
     A vector is tied to near vectors in different directions: one that lies closer to a chosen neighbour
-    than to the vector itself comes only after all others. Ties are made in both directions.
+    than to the vector itself comes only after all others. Ties are made in both directions, and one more ties
+    each vector to the next row.
     """
     sizes = [len(points)]
     while sizes[0] > 4 * neighbours:
@@ -91,8 +92,9 @@ def _layer(points: np.ndarray, neighbours: int) -> np.ndarray:
     order = np.lexsort((np.random.default_rng(0).random(len(targets)), targets))
     sources, targets = sources[order], targets[order]
     place = np.arange(len(targets)) - np.searchsorted(targets, targets)
-    room = place < 2 * neighbours
+    room = place < 2 * neighbours - 1
     out[targets[room], neighbours + place[room]] = sources[room]
+    out[:, -1] = np.roll(np.arange(count), -1)  # a ring: from every vector a walk can reach all others
     return out
 
 
@@ -101,8 +103,6 @@ def search(points: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, be
     entry = np.zeros((len(queries), 1), np.int64)
     for layer in layers[:-1]:
         entry = _walk(points, layer, queries, entry, 16)[:, :4]
-    if len(points) <= beam:
-        entry = np.broadcast_to(np.arange(len(points)), (len(queries), len(points)))
     return _walk(points, layers[-1], queries, entry, beam)
 
 
