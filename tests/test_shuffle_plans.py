@@ -61,5 +61,6 @@ def test_plan_really_uses_shuffle_joins(forced, capsys):
     capsys.readouterr()
     report.no_viewing_sessions.explain()
     plan = capsys.readouterr().out
-    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    # Only the bitmap of customers, whose size is fixed, is still broadcast.
+    assert "SortMergeJoin" in plan and all("getbit(" in line for line in plan.splitlines() if "Broadcast" in line and "Join" in line)
     report.release()
