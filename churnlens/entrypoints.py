@@ -303,7 +303,9 @@ def reconciliation(spark, tables_dir, params=None):
 # ---- around the churn date ----------------------------------------------------------------------
 def winback(spark, tables_dir, params=None):
     """Churned customers who came back, by payment method and offer (October 2026 by default)."""
-    return _of_report(spark, tables_dir, params or LATEST_MONTH, lambda report: followup.winback(report.cohort, report.subscriptions))
+    return _of_report(
+        spark, tables_dir, params or LATEST_MONTH,
+        lambda report: followup.winback(report.cohort, report.subscriptions))
 
 
 def viewing_decay(spark, tables_dir, params=None):
@@ -315,17 +317,23 @@ def viewing_decay(spark, tables_dir, params=None):
 
 def failure_devices(spark, tables_dir, params=None):
     """Failed sessions of the no-viewing group by device and delivery edge (October 2026 by default)."""
-    return _of_report(spark, tables_dir, params or LATEST_MONTH, lambda report: followup.failure_devices(report.loaded, report.no_viewing))
+    return _of_report(
+        spark, tables_dir, params or LATEST_MONTH,
+        lambda report: followup.failure_devices(report.loaded, report.no_viewing))
 
 
 def plan_switch(spark, tables_dir, params=None):
     """Offers and payment methods that churned customers move to when they come back."""
-    return _of_report(spark, tables_dir, params or LATEST_MONTH, lambda report: followup.plan_switch(report.cohort, report.subscriptions))
+    return _of_report(
+        spark, tables_dir, params or LATEST_MONTH,
+        lambda report: followup.plan_switch(report.cohort, report.subscriptions))
 
 
 def segment_rates(spark, tables_dir, params=None):
     """Share of churned customers who never watched, by country, payment method and offer with all subtotals."""
-    return _of_report(spark, tables_dir, params or LATEST_MONTH, lambda report: rates_by_segment(report.cohort, report.status).drop("period_id"))
+    return _of_report(
+        spark, tables_dir, params or LATEST_MONTH,
+        lambda report: rates_by_segment(report.cohort, report.status).drop("period_id"))
 
 
 # ---- subscription terms (October 2026 by default) -------------------------------------------------
@@ -373,7 +381,9 @@ def error_patterns(spark, tables_dir, params=None):
 
 def parallel_streams(spark, tables_dir, params=None):
     """Streams that each viewer runs at the same time, and whether the viewer churned."""
-    return _of_report(spark, tables_dir, params or LATEST_MONTH, lambda report: streams_at_once(read_table(spark, _paths(tables_dir).stream_log), report.cohort))
+    return _of_report(
+        spark, tables_dir, params or LATEST_MONTH,
+        lambda report: streams_at_once(read_table(spark, _paths(tables_dir).stream_log), report.cohort))
 
 
 def viewer_reach(spark, tables_dir, params=None, output_dir=None, since=None):
@@ -394,12 +404,18 @@ def outage_alerts(spark, tables_dir, params=None, output_dir=None):
 # ---- content and retention (October 2026 by default) ---------------------------------------------
 def genre_viewing(spark, tables_dir, params=None):
     """Play time by genre of churned customers against all other viewers."""
-    return _of_report(spark, tables_dir, params or LATEST_MONTH, lambda report: content.genre_viewing(report.cohort, report.loaded, read_table(spark, _paths(tables_dir).catalogue)))
+    return _of_report(
+        spark, tables_dir, params or LATEST_MONTH,
+        lambda report: content.genre_viewing(
+            report.cohort, report.loaded, read_table(spark, _paths(tables_dir).catalogue)))
 
 
 def last_titles(spark, tables_dir, params=None):
     """The titles after which churned customers watched nothing more."""
-    return _of_report(spark, tables_dir, params or LATEST_MONTH, lambda report: content.last_titles(report.cohort, report.loaded, read_table(spark, _paths(tables_dir).catalogue)))
+    return _of_report(
+        spark, tables_dir, params or LATEST_MONTH,
+        lambda report: content.last_titles(
+            report.cohort, report.loaded, read_table(spark, _paths(tables_dir).catalogue)))
 
 
 def signup_retention(spark, tables_dir, params=None):
