@@ -31,10 +31,14 @@ def error_patterns(texts: DataFrame) -> DataFrame:
     No two patterns of one length share more than half of their words. A text unlike all others is its own pattern.
     Texts are merged batch by batch first; only the patterns that remain meet, those of one length in one task.
     """
-    counted = texts.groupBy("errorlist").agg(F.count("*").alias("failures"))
+    # What a batch merges depends on its texts and their order. Both are fixed, as the batches are computed for either
+    # side of the join and again when an executor is lost. Partitions by a hash of its own are never coalesced.
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = texts.groupBy("errorlist").agg(F.count("*").alias("failures")).repartition(
+        parts, F.xxhash64("errorlist")).sortWithinPartitions("errorlist")
     local = counted.mapInArrow(_batch_patterns, "errorlist string, failures long, local string")
     names = local.select("local").distinct()
-    final = names.groupBy(F.size(F.split("local", " "))).agg(F.collect_list("local").alias("patterns")).select(
+    final = names.groupBy(F.size(F.split("local", " "))).agg(F.sort_array(F.collect_list("local")).alias("patterns")).select(
         "patterns").mapInArrow(_merged_patterns, "local string, pattern string")
     return local.join(final, "local").select("errorlist", F.translate("pattern", _ANY, "*").alias("pattern"), "failures")
 

@@ -155,3 +155,16 @@ def test_patterns_of_random_texts_keep_the_laws(words):
     rng = random.Random(words)
     texts = list({tuple(rng.choice("abcdef"[: words + 1]) for _ in range(rng.randrange(1, 9))) for _ in range(400)})
     assert laws_hold([(" ".join(text), " ".join(p).replace("\0", "*")) for text, p in zip(texts, merged(texts))])
+
+
+def test_error_patterns_do_not_depend_on_the_order_of_rows(spark):
+    # Made-up texts that can be grouped in several ways, so that the order of merging decides.
+    rng = random.Random(4)
+    texts = [(" ".join(rng.choice("abc") for _ in range(5)),) for _ in range(400)]
+    found = []
+    for parts in (1, 7):
+        rng.shuffle(texts)
+        rows = error_patterns(spark.createDataFrame(texts, "errorlist string").repartition(parts)).collect()
+        assert len(rows) == len(set(texts))
+        found.append(sorted(rows))
+    assert found[0] == found[1]
