@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from churnlens.llm.session import kept
 
 VIRTUAL_NODES = 64
+RANGES, LANES = 32, 32
 
 
 def ring_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, shards: int = 8,
@@ -27,17 +28,21 @@ def ring_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     full. Other columns are ignored. An empty table gives no rows.
 
     Only counts per arc are planned, so the plan depends on the number of shards, not of rows. A row takes
-    its place by its rank within the arc, counted per input partition first: no arc meets in one task.
+    its place by its rank within the arc. Ranks follow the hash of the id, so the same rows overflow however the
+    table is stored; only within one of ``RANGES`` ranges of hashes do they follow the rows' order. They are counted
+    by range and ``LANES`` sets of input partitions first: neither an arc nor a repeated id meets in one task.
     """
     arcs = ring_arcs(shards, virtual_nodes)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    place = F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary"))
+    name = F.coalesce(F.col(id_col).cast("string"), F.lit(""))
+    place = F.crc32(name.cast("binary"))
     starts = F.array(*(F.lit(start) for start, _ in arcs))
     rows = kept(docs.select(
         F.col(id_col).alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.size(F.filter(starts, lambda start: start <= place)).alias("arc"),
-        F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("nth")))
+        (F.pmod(F.xxhash64(name), F.lit(RANGES)) * LANES + F.spark_partition_id() % LANES).alias("part"),
+        F.monotonically_increasing_id().alias("nth")))
     counts = rows.groupBy("arc", "part").count()
     earlier = Window.partitionBy("arc").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select("arc", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("base"))

@@ -11,6 +11,7 @@ import zlib
 from array import array
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -164,6 +165,20 @@ def test_shards_are_level_and_gapless(docs, texts):
     assert max(map(len, shards.values())) - min(map(len, shards.values())) <= 1
 
 
+def test_rows_leave_their_shard_only_when_it_is_full(spark):
+    ids, shards = range(0, 9000, 3), 5
+    docs = spark.createDataFrame([(i, "x") for i in ids], "doc_id long, text string")
+    found = {r.doc_id: r.shard for r in ring_shards(docs.repartition(7), shards=shards).collect()}
+    arcs = ring_arcs(shards, 64)
+    own = {i: next((shard for start, shard in reversed(arcs) if start <= zlib.crc32(str(i).encode())), arcs[-1][1]) for i in ids}
+    for shard in range(shards):
+        mine = [i for i in ids if own[i] == shard]
+        assert sum(found[i] == shard for i in mine) == min(len(mine), len(ids) // shards)
+    # Which rows leave hardly depends on how the table is stored.
+    again = {r.doc_id: r.shard for r in ring_shards(docs.orderBy(F.desc("text"), F.hash("doc_id")).repartition(3), shards=shards).collect()}
+    assert sum(found[i] != again[i] for i in ids) < len(ids) // 200
+
+
 def test_more_shards_leave_the_ring_in_place():
     assert set(ring_arcs(4, 16)) < set(ring_arcs(5, 16))
 
