@@ -22,6 +22,8 @@ SHARD_ROWS = 4096
 NEIGHBOURS = 16
 BEAM = 160
 QUERY_BLOCK = 512
+#: Blocks of queries that share one copy of a shard's graph, so graphs travel less than queries do.
+BLOCKS_PER_COPY = 64
 _INDEX = "shard long, ids binary, counts binary, vectors binary, sizes array<int>, neighbours binary"
 
 
@@ -48,14 +50,18 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, id_col: str = "vec_id"
     queries = rows.where("asks").groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(
         F.collect_list(F.struct("id", "vector")).alias("queries"))
     found = (
-        index.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-        .join(queries.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))),
-              ["shard", "block"])
+        index.withColumn("copy", F.explode(_numbers(-(-blocks // BLOCKS_PER_COPY))))
+        .join(queries.withColumn("copy", F.expr(f"block div {BLOCKS_PER_COPY}")).withColumn("shard", F.explode(_numbers(shards))),
+              ["shard", "copy"])
         .mapInArrow(_searched(k, beam), "query_id long, vec_id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def _numbers(count: int) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))
+
+
 def layered_graph(points: np.ndarray, neighbours: int = NEIGHBOURS) -> list[np.ndarray]:
     """Neighbour arrays from the top layer down; a layer holds the first rows of ``points``.
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from churnlens.llm import nearest
 from churnlens.llm.near_vectors import near_vectors
 from churnlens.llm.nearest import nearest_vectors
 
@@ -72,6 +73,14 @@ def test_many_equal_vectors_give_their_smallest_ids(spark, points):
         assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == want
 
 
+def test_blocks_of_queries_share_graphs(vectors, monkeypatch):
+    asks = F.col("vec_id") % 5 == 0
+    want = sorted(nearest_vectors(vectors, asks, shard_rows=300).collect())
+    monkeypatch.setattr(nearest, "QUERY_BLOCK", 20)
+    monkeypatch.setattr(nearest, "BLOCKS_PER_COPY", 3)
+    assert sorted(nearest_vectors(vectors, asks, shard_rows=300).collect()) == want
+
+
 def test_few_and_no_vectors(vectors):
     few = nearest_vectors(vectors.where("vec_id < 4"), F.col("vec_id") == 0).collect()
     assert {r.vec_id for r in few} == {1, 2, 3}
