@@ -1,8 +1,9 @@
-"""Byte-pair encoding as a transducer that reads a text once and keeps a bounded part of it.
+"""Byte-pair encoding as a transducer that reads a text once and merges a bounded part of it at a time.
 
 The merge list fixes how far a later byte can reach back into tokens already formed. Once that many bytes
-follow a token it is final and can be emitted, so a run of any length is encoded in constant memory.
-Decoding feeds the bytes of each id to an incremental UTF-8 decoder.
+follow a token it is final and can be emitted, so merging needs the same memory for a run of any length. The text
+itself and its ids are held whole, as they are values of a row. Decoding feeds the bytes of each id to an incremental
+UTF-8 decoder.
 """
 
 from __future__ import annotations
