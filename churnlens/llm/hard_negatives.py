@@ -1,8 +1,8 @@
 """Hard negatives for training embeddings: rows of another label that score almost as high as a positive.
 
-Rows are compared by Fagin's threshold algorithm. A shard keeps one sorted list of its rows per dimension. An anchor
-reads all lists from the end that raises its score, scores each new row on its whole vector, and stops once
-no row below the places it has read can score high enough.
+Rows are compared by Fagin's threshold algorithm. A batch of rows has one sorted list per dimension. A block of anchors
+reads all lists together, from both ends, scores each new row on its whole vector, and stops once no row between
+the places it has read can score high enough. Anchors stay in a task while its share of the rows streams past them.
 """
 
 from __future__ import annotations
@@ -16,12 +16,21 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.session import kept
 
-SHARD_ROWS = 8192
-#: Anchors that meet a shard in one task; a shard travels once for each such block.
-ANCHOR_BLOCK = 8192
+#: Rows that stream through one task, at most; a copy of the anchors goes to each such shard.
+SHARD_ROWS = 1 << 19
+#: Small tables are cut into this many shards all the same, to keep many cores busy.
+SHARDS = 32
+#: Anchors that a task holds; the rows are read once for each such block.
+ANCHOR_BLOCK = 1 << 18
+#: Labels are dealt into this many groups, so that an anchor looks for its positives in one of them only.
+LABEL_GROUPS = 16
+#: Anchors and rows that are multiplied at once, few enough for their scores to stay in a processor's cache.
+TOGETHER = 1024
+ROWS_TOGETHER = 1024
 #: Scaled components stay below this, so that sums of up to 2048 products are exact in 64 bits.
 LARGEST = 1 << 26
-_KEYS = ["size", "shard"]
+_LOWEST = -np.iinfo(np.int64).max
+_FOUND = ["anchor_id", "positive_id", "positive_score", "negative_id", "negative_score"]
 
 
 def hard_negatives(vectors: DataFrame, is_anchor: Column, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -44,142 +53,246 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, id_col: str = "vec_id"
     rows = vectors.select(
         F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("string").alias("label"), point.alias("point"),
         F.coalesce(is_anchor, F.lit(False)).alias("asks")).where(F.col("id").isNotNull() & F.col("label").isNotNull() & whole)
-    rows = kept(rows.groupBy("id").agg(F.min(F.struct("label", F.transform("point", lambda x: F.floor(x)).alias("point"), "asks"))
-                                       .alias("row")).select("id", "row.*").withColumn("size", F.size("point")))
-    shards, blocks = (max(1, -(-frame.count() // most)) for frame, most in (
-        (rows, shard_rows), (rows.where("asks"), ANCHOR_BLOCK)))
-    member = F.collect_list(F.struct("id", "label", "point")).alias("members")
-    lists = kept(rows.groupBy("size", F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard")).agg(member).mapInArrow(
-        _sorted, "size int, shard long, ids binary, labels array<string>, points binary, lists binary"))
-
-    def meet(anchors: DataFrame, search: Callable, out: str) -> DataFrame:
-        """What ``search`` finds for every anchor in every shard; the task of a shard sees a block of anchors."""
-        block = anchors.groupBy("size", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).alias("block")).agg(
-            F.collect_list(F.struct("id", "label", "point", "goals")).alias("anchors"))
-        each = (lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))))
-        return lists.withColumn("block", each(blocks)).join(
-            block.withColumn("shard", each(shards)), [*_KEYS, "block"]).mapInArrow(_searched(search), out)
+    floors = F.transform("point", lambda x: F.floor(x).cast("int")).alias("point")
+    rows = kept(rows.groupBy("id").agg(F.min(F.struct("label", floors, "asks")).alias("row")).select(
+        "id", "row.*").withColumn("size", F.size("point")))
+    shards = max(SHARDS, -(-rows.count() // shard_rows))
+    blocks = -(-rows.where("asks").count() // ANCHOR_BLOCK) or 1
+
+    def meet(anchors: DataFrame, groups: int, shards: int, search: Callable) -> DataFrame:
+        """What ``search`` finds for the anchors in every shard of their group of labels."""
+        each = (lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        group = F.pmod(F.xxhash64("label"), F.lit(groups))
+        place = (group * shards + F.col("shard")) * blocks + F.col("block")
+        columns = ["size", place.alias("place"), "streams", "id", "label", "point", "goals"]
+        asked = anchors.withColumns({"streams": F.lit(False), "block": F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks))})
+        read = rows.withColumns({"streams": F.lit(True), "shard": F.pmod(F.xxhash64("id"), F.lit(shards)), "goals": no_goal})
+        return (
+            asked.withColumn("shard", each(shards)).select(columns)
+            .union(read.withColumn("block", each(blocks)).select(columns))
+            .repartition("size", "place").sortWithinPartitions("size", "place", "streams", "id")
+            .mapInArrow(_met(search), ", ".join(f"{name} long" for name in _FOUND)))
 
     def first(found: DataFrame, keys: list[str], score: str, other: str, most: int) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(score), other))
         return found.withColumn("rank", place).where(F.col("rank") <= most)
 
-    anchors = rows.where("asks").drop("asks")
+    anchors = rows.where("asks")
     no_goal = F.array().cast("array<struct<positive_id: long, positive_score: long>>")
     near = kept(first(
-        meet(anchors.withColumn("goals", no_goal), _same_label(positives),
-             "anchor_id long, positive_id long, positive_score long, negative_id long, negative_score long"),
+        meet(anchors.withColumn("goals", no_goal), LABEL_GROUPS, -(-shards // 2), lambda *block: _SameLabel(positives, *block)),
         ["anchor_id"], "positive_score", "positive_id", positives))
     goals = near.groupBy(F.col("anchor_id").alias("id")).agg(
         F.collect_list(F.struct("positive_id", "positive_score")).alias("goals"))
-    found = meet(anchors.join(goals, "id"), _other_labels(negatives, low, high),
-                 "anchor_id long, positive_id long, positive_score long, negative_id long, negative_score long")
+    found = meet(anchors.join(goals.hint("merge"), "id"), 1, shards,
+                 lambda *block: _OtherLabels(negatives, low, high, *block))
     return first(found, ["anchor_id", "positive_id"], "negative_score", "negative_id", negatives).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
 
 
-def _points(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
-def _sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(batch.num_rows):
-            members = batch.column("members")[at].values
-            points = _points(members.field(2))
-            lists = np.ascontiguousarray(points.argsort(0, kind="stable").T.astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(name)[at : at + 1] for name in _KEYS), pa.array([members.field(0).to_numpy().tobytes()]),
-                 pa.array([members.field(1).to_pylist()], pa.list_(pa.string())), pa.array([points.tobytes()]),
-                 pa.array([lists.tobytes()])], [*_KEYS, "ids", "labels", "points", "lists"])
-
-
-def read_until(points: np.ndarray, lists: np.ndarray, anchor: np.ndarray, done: Callable) -> None:
+def read_until(points: np.ndarray, lists: np.ndarray, anchors: np.ndarray, done: Callable, step: int = 32) -> None:
     """Score rows in the order of the sorted lists until ``done(rows, scores, bound)`` is true or all are read.
 
-    ``bound`` is the highest score that a row not read yet can have.
+    ``anchors`` is one vector or has one in each column; so have the scores. ``bound`` is the highest score that a
+    row not read yet can have.
     """
-    used = np.flatnonzero(anchor)
-    lists = np.where((anchor[used] > 0)[:, None], lists[used, ::-1], lists[used])
-    new, count = np.ones(len(points), bool), len(points)
-    at, step = 0, 32
-    while at < count and used.size:
+    new, count, at = np.ones(len(points), bool), len(points), 0
+    up, down = np.maximum(anchors, 0), np.minimum(anchors, 0)
+    exact = np.int64 if points.dtype.kind == "i" else np.float64
+    each = np.arange(len(lists))
+    while new.any():
         end = min(at + step, count)
         rows = np.zeros(count, bool)
-        rows[lists[:, at:end]] = True
+        rows[lists[:, at:end]] = rows[lists[:, max(count - end, 0) : count - at]] = True
         rows = np.flatnonzero(rows & new)
         new[rows] = False
-        bound = (points[lists[:, end - 1], used] * anchor[used]).sum()
-        if done(rows, points[rows] @ anchor, bound):
+        for _ in range(0, len(rows) - ROWS_TOGETHER, ROWS_TOGETHER):
+            some, rows = rows[:ROWS_TOGETHER], rows[ROWS_TOGETHER:]
+            done(some, points[some] @ anchors, np.full(anchors.shape[1:], -_LOWEST))
+        bound = np.full(anchors.shape[1:], _LOWEST)
+        if new.any():
+            least, most = (points[lists[:, place], each].astype(exact) for place in (end, count - 1 - end))
+            bound = most @ up.astype(exact) + least @ down.astype(exact)
+        if len(rows) and done(rows, points[rows] @ anchors, bound):
             return
         at, step = end, 2 * step
-    rows = np.flatnonzero(new)  # an anchor of zeros reads no list: all rows score 0
-    done(rows, points[rows] @ anchor, np.iinfo(np.int64).min)
 
 
 class _Best:
-    """The rows of highest score so far, ties to the smaller id."""
-
-    def __init__(self, most: int) -> None:
-        self.most, self.ids, self.scores = most, np.empty(0, np.int64), np.empty(0, np.int64)
-
-    def add(self, ids: np.ndarray, scores: np.ndarray) -> None:
-        ids, scores = np.append(self.ids, ids), np.append(self.scores, scores)
-        order = np.lexsort((ids, -scores))[: self.most]
-        self.ids, self.scores = ids[order], scores[order]
-
-    def settled(self, bound: int) -> bool:
-        return len(self.ids) == self.most and self.scores[-1] > bound
-
-
-def _same_label(most: int):
-    def search(shard, anchor, label, name, goals):
-        ids, labels, points, lists = shard
-        best, own = _Best(most), (labels == label) & (ids != name)
-
+    """For each of many searches the finds of highest score so far, ties to the smaller id."""
+
+    def __init__(self, searches: int, most: int) -> None:
+        self.ids = np.full((searches, most), -1)
+        self.scores = np.full((searches, most), _LOWEST)
+
+    def add(self, searches: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        most, touched = self.ids.shape[1], np.unique(searches)
+        searches = np.concatenate([np.repeat(touched, most), searches])
+        ids, scores = np.append(self.ids[touched], ids), np.append(self.scores[touched], scores)
+        order = np.lexsort((ids, -scores, searches))
+        searches = searches[order]
+        place = np.arange(len(order)) - np.searchsorted(searches, searches)
+        order, searches, place = (x[place < most] for x in (order, searches, place))
+        self.ids[searches, place], self.scores[searches, place] = ids[order], scores[order]
+
+    def finds(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        searches, places = np.nonzero(self.scores > _LOWEST)
+        return searches, self.ids[searches, places], self.scores[searches, places]
+
+
+class _SameLabel:
+    """The highest of the other rows of each anchor's label."""
+
+    same = True
+
+    def __init__(self, most: int, names: np.ndarray, goals: pa.ListArray) -> None:
+        self.names, self.most, self.best = names, most, _Best(len(names), most)
+        self.before = self.best.scores[:, -1].copy()
+
+    def next_batch(self) -> None:
+        """Later rows have larger ids, so from now on a tie with the last place does not count."""
+        self.before = self.best.scores[:, -1].copy()
+
+    def limits(self, own: slice) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest and highest score that can still change what these anchors have found."""
+        least = np.maximum(self.best.scores[own, -1], self.before[own] + 1)
+        return least, np.full(len(least), -_LOWEST)
+
+    def add(self, anchors: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        other = ids != self.names[anchors]
+        self.best.add(anchors[other], ids[other], scores[other])
+
+    def result(self) -> list[pa.Array]:
+        anchors, ids, scores = self.best.finds()
+        none = pa.nulls(len(ids), pa.int64())
+        return [pa.array(self.names[anchors]), pa.array(ids), pa.array(scores), none, none]
+
+
+class _OtherLabels:
+    """For each positive of each anchor the highest rows of other labels within a share of its score."""
+
+    same = False
+
+    def __init__(self, most: int, low: int, high: int, names: np.ndarray, goals: pa.ListArray) -> None:
+        counts = goals.value_lengths().to_numpy()
+        self.names, self.most = names, most
+        self.of = np.repeat(np.arange(len(names)), counts)
+        positives = goals.flatten()
+        self.positives, self.scores = (positives.field(i).to_numpy() for i in (0, 1))
+        self.starts, self.counts = np.cumsum(counts) - counts, counts
+        self.least, self.highest = -(-low * self.scores // 100), high * self.scores // 100
+        self.best = _Best(len(self.of), most)
+        self.top = np.maximum.reduceat(self.highest, self.starts)
+        self.next_batch()
+
+    def next_batch(self) -> None:
+        """Later rows have larger ids, so from now on a tie with the last place does not count."""
+        self.before = self.best.scores[:, -1].copy()
+
+    def _floors(self, goals: slice | np.ndarray) -> np.ndarray:
+        floors = np.maximum(np.maximum(self.best.scores[goals, -1], self.before[goals] + 1), self.least[goals])
+        return np.where(floors > self.highest[goals], np.iinfo(np.int64).max, floors)
+
+    def limits(self, own: slice) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest and highest score that can still change what these anchors have found."""
+        starts = self.starts[own]
+        goals = slice(starts[0], starts[-1] + self.counts[own][-1])
+        return np.minimum.reduceat(self._floors(goals), starts - starts[0]), self.top[own]
+
+    def add(self, anchors: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        counts = self.counts[anchors]
+        finds = np.repeat(np.arange(len(anchors)), counts)
+        goals = np.arange(len(finds)) - np.repeat(np.cumsum(counts) - counts, counts) + self.starts[anchors][finds]
+        fits = (scores[finds] >= self._floors(goals)) & (scores[finds] <= self.highest[goals])
+        self.best.add(goals[fits], ids[finds[fits]], scores[finds[fits]])
+
+    def result(self) -> list[pa.Array]:
+        goals, ids, scores = self.best.finds()
+        return [pa.array(x) for x in (self.names[self.of[goals]], self.positives[goals], self.scores[goals], ids, scores)]
+
+
+class _Anchors:
+    """The anchors of one task and what they have found; ``read`` takes the rows batch by batch, by ascending id."""
+
+    def __init__(self, parts: list[pa.RecordBatch], search: Callable) -> None:
+        anchors = pa.concat_batches(parts)
+        self.codes: dict[str, int] = {}
+        self.labels, self.points = self._coded(anchors.column("label")), _points(anchors.column("point"))
+        self.search = search(anchors.column("id").to_numpy(), anchors.column("goals"))
+        self.norm = _norm(self.points)
+        self.typed = self.points[:0]
+        self.first = True
+
+    def _coded(self, labels: pa.Array) -> np.ndarray:
+        labels = labels.dictionary_encode()
+        codes = [self.codes.setdefault(label, len(self.codes)) for label in labels.dictionary.to_pylist()]
+        return np.array(codes, np.int32)[labels.indices.to_numpy()]
+
+    def read(self, batch: pa.RecordBatch) -> None:
+        ids, labels, points = batch.column("id").to_numpy(), self._coded(batch.column("label")), _points(batch.column("point"))
+        # Of equal rows the first ids are enough: as many as an answer holds, and the anchor itself.
+        equal = np.column_stack([labels, points]).view(f"V{4 * (points.shape[1] + 1)}").ravel()
+        equal = np.unique(equal, return_inverse=True)[1]
+        order = np.argsort(equal, kind="stable")
+        place = np.arange(len(order)) - np.searchsorted(equal[order], equal[order])
+        keep = np.sort(order[place <= self.search.most])
+        ids, labels, points = ids[keep], labels[keep], points[keep]
+        kind = _exact_type(self.norm * _norm(points), points.shape[1])
+        if self.typed.dtype != kind or not len(self.typed):
+            self.typed = self.points.astype(kind)
+        lists, points = points.argsort(0, kind="stable").T, points.astype(kind)
+        self.search.next_batch()
+        for at in range(0, len(self.typed), TOGETHER):
+            self._read_block(slice(at, min(at + TOGETHER, len(self.typed))), ids, labels, points, lists)
+        self.first = False
+
+    def _read_block(self, own: slice, ids: np.ndarray, labels: np.ndarray, points: np.ndarray, lists: np.ndarray) -> None:
         def done(rows, scores, bound):
-            keep = own[rows]
-            best.add(ids[rows[keep]], scores[keep])
-            return best.settled(bound)
+            least, most = self.search.limits(own)
+            live = np.flatnonzero(scores.max(0) >= least.astype(scores.dtype))  # most anchors find nothing new
+            if len(live):
+                scores = scores[:, live]
+                fits = (scores >= least[live].astype(scores.dtype)) & (scores <= most[live].astype(scores.dtype))
+                fits &= (labels[rows, None] == self.labels[own][live]) == self.search.same
+                at, anchor = np.divmod(np.flatnonzero(fits), len(live))
+                if len(at):
+                    self.search.add(live[anchor] + own.start, ids[rows[at]], scores[at, anchor].astype(np.int64))
+                    least, _ = self.search.limits(own)
+            return (bound < least).all()
 
-        read_until(points, lists, anchor, done)
-        return [(name, i, s, None, None) for i, s in zip(best.ids.tolist(), best.scores.tolist())]
-    return search
+        read_until(points, lists, self.typed[own].T, done, 1 if self.first else 32)
 
 
-def _other_labels(most: int, low: int, high: int):
-    def search(shard, anchor, label, name, goals):
-        ids, labels, points, lists = shard
-        windows, other = {goal["positive_score"]: _Best(most) for goal in goals}, labels != label
+def _points(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
 
-        def done(rows, scores, bound):
-            keep = other[rows]
-            rows, scores = rows[keep], scores[keep]
-            for goal, best in windows.items():
-                fits = (low * goal <= 100 * scores) & (100 * scores <= high * goal)
-                best.add(ids[rows[fits]], scores[fits])
-            return all(best.settled(bound) or 100 * int(bound) < low * goal for goal, best in windows.items())
 
-        read_until(points, lists, anchor, done)
-        return [(name, goal["positive_id"], goal["positive_score"], i, s) for goal in goals
-                for best in [windows[goal["positive_score"]]] for i, s in zip(best.ids.tolist(), best.scores.tolist())]
-    return search
+def _norm(points: np.ndarray) -> float:
+    return float(np.sqrt((points.astype(np.float64) ** 2).sum(1).max()))
+
 
+def _exact_type(largest: float, dimensions: int) -> type:
+    """The fastest type whose sums of whole products are exact up to ``largest``."""
+    return np.float32 if largest < 1 << 23 else np.float64 if largest * dimensions < 1 << 52 else np.int64
 
-def _searched(search: Callable):
-    names = ["anchor_id", "positive_id", "positive_score", "negative_id", "negative_score"]
 
+def _met(search: Callable):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, parts, anchors = None, [], None
         for batch in batches:
-            for at in range(batch.num_rows):
-                ids = np.frombuffer(batch.column("ids")[at].as_buffer(), np.int64)
-                points = np.frombuffer(batch.column("points")[at].as_buffer(), np.int64).reshape(len(ids), -1)
-                lists = np.frombuffer(batch.column("lists")[at].as_buffer(), np.int32).reshape(-1, len(ids))
-                shard = ids, np.array(batch.column("labels")[at].as_py(), object), points, lists
-                asked = batch.column("anchors")[at].values
-                anchors = zip(_points(asked.field(2)), asked.field(1).to_pylist(), asked.field(0).to_pylist(),
-                              asked.field(3).to_pylist())
-                found = [row for anchor in anchors for row in search(shard, *anchor)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(column, pa.int64()) for column in zip(*found)] or [pa.array([], pa.int64())] * len(names), names)
+            keys = np.column_stack([batch.column(name).to_numpy(zero_copy_only=False) for name in ("size", "place", "streams")])
+            starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(1))).tolist()
+            for start, end in zip(starts, [*starts[1:], len(keys)]):
+                if key != tuple(keys[start, :2]):
+                    if anchors:
+                        yield pa.RecordBatch.from_arrays(anchors.search.result(), _FOUND)
+                    key, parts, anchors = tuple(keys[start, :2]), [], None
+                part = batch.slice(start, end - start)
+                if not keys[start, 2]:
+                    parts.append(part)
+                elif parts:
+                    anchors = anchors or _Anchors(parts, search)
+                    anchors.read(part)
+        if anchors:
+            yield pa.RecordBatch.from_arrays(anchors.search.result(), _FOUND)
     return run

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from churnlens.llm import hard_negatives as module
 from churnlens.llm.hard_negatives import hard_negatives, read_until
 
 
@@ -52,6 +53,23 @@ def test_repeated_and_missing_rows(spark, rows):
     assert hard_negatives(vectors.limit(0), anchors).count() == hard_negatives(vectors, F.lit(None)).count() == 0
 
 
+def test_no_table_goes_through_the_driver(spark, rows, capsys):
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = hard_negatives(vectors, F.col("vec_id") % 10 == 0)
+    found.collect()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Broadcast" not in plan
+
+
+def test_anchors_in_blocks(spark, rows, monkeypatch):
+    for name, most in {"ANCHOR_BLOCK": 25, "TOGETHER": 7, "ROWS_TOGETHER": 10}.items():
+        monkeypatch.setattr(module, name, most)
+    large = [(i, [1000.0 * x for x in point], label) for i, point, label in rows]  # scores that 32 bits can't hold
+    vectors = spark.createDataFrame(large, "vec_id long, embedding array<double>, label int")
+    assert sorted(map(tuple, hard_negatives(vectors, F.col("vec_id") % 10 == 0).collect())) == compared(large)
+
+
 def test_reading_stops_before_the_end():
     points = np.random.default_rng(1).integers(-100, 100, (20000, 3))
     lists, anchor, read, best = points.argsort(0).T, np.array([5, -3, 1]), [], []
