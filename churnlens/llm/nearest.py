@@ -2,13 +2,16 @@
 
 A graph is stored as flat arrays of neighbours. The upper layers hold ever fewer vectors and lead a search
 close to its target; the bottom layer holds all of them. Every query searches every shard, and the nearest
-finds of all shards are its answer. Equal vectors stand in a graph once, with as many of their ids as an answer
+finds of all shards are its answer. Queries stay in a task, which builds the graphs of its shards one after
+another and lets all its queries search each of them, so that no graph has to travel. Equal vectors stand in a graph once, with as many of their ids as an answer
 can hold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +25,10 @@ SHARD_ROWS = 4096
 NEIGHBOURS = 16
 BEAM = 160
 QUERY_BLOCK = 512
-#: Blocks of queries that share one copy of a shard's graph, so graphs travel less than queries do.
-BLOCKS_PER_COPY = 64
-_INDEX = "shard long, ids binary, counts binary, vectors binary, sizes array<int>, neighbours binary"
+#: Blocks of queries that a task holds. Each such number of blocks builds the graphs again.
+BLOCKS_PER_COPY = 512
+#: Groups of shards, each searched by one task for one copy of the queries; groups grow with the table.
+GROUPS = 64
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: str = "embedding", *,
@@ -36,23 +40,26 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, id_col: str = "vec_id"
     non-finite components take no part, nor do rows without an id; vectors have one length. Other columns
     are ignored. More beam gives more recall.
     """
+    kind = "array<float>" if vectors.select(vector_col).dtypes[0][1] == "array<float>" else "array<double>"
     rows = vectors.where(F.col(id_col).isNotNull() & comparable(vector_col)).select(
-        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
+        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast(kind).alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("asks"))
     # A vector's own id may be among the smallest, so one more than k.
     place = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
     distinct = kept(rows.select("id", "vector").withColumn("place", place).where(F.col("place") <= k + 1)
                     .groupBy("vector").agg(F.sort_array(F.collect_set("id")).alias("ids")))
-    shards, blocks = -(-distinct.count() // shard_rows) or 1, -(-rows.where("asks").count() // QUERY_BLOCK) or 1
-    index = kept(
-        distinct.groupBy(F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(shards)).alias("shard"))
-        .agg(F.collect_list(F.struct("ids", "vector")).alias("members")).mapInArrow(_built, _INDEX))
-    queries = rows.where("asks").groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(
-        F.collect_list(F.struct("id", "vector")).alias("queries"))
+    shards = -(-distinct.count() // shard_rows) or 1
+    copies = -(-rows.where("asks").count() // (QUERY_BLOCK * BLOCKS_PER_COPY)) or 1
+    groups = min(shards, GROUPS)
+    shard = F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(shards))
+    members = distinct.withColumns({"shard": shard, "group": shard % groups, "copy": F.explode(_numbers(copies))})
+    queries = rows.where("asks").select(
+        F.array("id").alias("ids"), "vector", F.lit(-1).cast("long").alias("shard"),  # before all shards
+        F.explode(_numbers(groups)).alias("group"), F.pmod(F.xxhash64("id"), F.lit(copies)).alias("copy"))
+    place = (F.col("group") * copies + F.col("copy")).alias("place")
     found = (
-        index.withColumn("copy", F.explode(_numbers(-(-blocks // BLOCKS_PER_COPY))))
-        .join(queries.withColumn("copy", F.expr(f"block div {BLOCKS_PER_COPY}")).withColumn("shard", F.explode(_numbers(shards))),
-              ["shard", "copy"])
+        queries.select(place, "shard", "ids", "vector").union(members.select(place, "shard", "ids", "vector"))
+        .repartition("place").sortWithinPartitions("place", "shard")
         .mapInArrow(_searched(k, beam), "query_id long, vec_id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
@@ -120,7 +127,11 @@ def _walk(points: np.ndarray, layer: np.ndarray, queries: np.ndarray, entry: np.
     done = np.ones(found.shape, bool)
     new = entry
     while True:
-        gaps = np.where(seen[rows, new], np.inf, ((points[new] - queries[:, None]) ** 2).sum(2))
+        gaps = np.full(new.shape, np.inf)
+        query, place = np.nonzero(~seen[rows, new])
+        apart = points[new[query, place]]
+        apart -= queries[query]
+        gaps[query, place] = np.einsum("ij,ij->i", apart, apart)
         seen[rows, new] = True
         far, found = np.concatenate([far, gaps], 1), np.concatenate([found, new], 1)
         done = np.concatenate([done, np.isinf(gaps)], 1)
@@ -135,56 +146,73 @@ def _walk(points: np.ndarray, layer: np.ndarray, queries: np.ndarray, entry: np.
         new[:, 1:][new[:, 1:] == new[:, :-1]] = -1
 
 
-def _built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(batch.num_rows):
-            members = batch.column("members")[at].values
-            ids, points = members.field(0), matrix(members.field(1))
-            first = ids.flatten().to_numpy()[np.cumsum(ids.value_lengths()) - ids.value_lengths()]
-            order = np.random.default_rng(0).permutation(np.argsort(first))
-            ids, points = ids.take(pa.array(order)), points[order]
-            layers = layered_graph(points)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("shard")[at : at + 1], pa.array([ids.flatten().to_numpy().tobytes()]),
-                 pa.array([ids.value_lengths().to_numpy().tobytes()]), pa.array([points.tobytes()]),
-                 pa.array([[len(x) for x in layers]], pa.list_(pa.int32())),
-                 pa.array([b"".join(x.tobytes() for x in layers)])],
-                ["shard", "ids", "counts", "vectors", "sizes", "neighbours"])
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:
+    """The rows of each place and shard together."""
+    def slices():
+        for batch in batches:
+            keys = np.column_stack([batch.column("place").to_numpy(), batch.column("shard").to_numpy()])
+            starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(1))).tolist()
+            for start, end in zip(starts, [*starts[1:], len(keys)]):
+                yield tuple(keys[start].tolist()), batch.slice(start, end - start)
+
+    for (place, shard), parts in groupby(slices(), itemgetter(0)):
+        yield place, shard, pa.concat_batches([part for _, part in parts])
 
 
 def _searched(k: int, beam: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                ids = np.frombuffer(batch.column("ids")[at].as_buffer(), np.int64)
-                counts = np.frombuffer(batch.column("counts")[at].as_buffer(), np.int32)
-                starts = np.cumsum(counts) - counts
-                points = np.frombuffer(batch.column("vectors")[at].as_buffer(), np.float64).reshape(len(counts), -1)
-                links = np.frombuffer(batch.column("neighbours")[at].as_buffer(), np.int32).reshape(-1, 3 * NEIGHBOURS)
-                layers = np.split(links, np.cumsum(batch.column("sizes")[at].as_py())[:-1])
-                asked = batch.column("queries")[at].values
-                names, queries = asked.field(0).to_numpy(), matrix(asked.field(1))
-                found = search(points, layers, queries, max(beam, k + 1))
-                rows = np.repeat(np.arange(len(names)), found.shape[1])
-                found = found.ravel()
-                rows, found = rows[found >= 0], found[found >= 0]
-                score = np.sqrt(((points[found] - queries[rows]) ** 2).sum(1))
-                # Each vector but the query's own gives an id at least, so k + 1 vectors are enough.
-                keep = _first(rows, score, ids[starts[found]], k + 1)
-                rows, found, score = rows[keep], found[keep], score[keep]
-                copies = counts[found]
-                within = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
-                near = ids[np.repeat(starts[found], copies) + within]
-                rows, score = np.repeat(rows, copies), np.repeat(score, copies)
-                other = near != names[rows]
-                rows, score, near = rows[other], score[other], near[other]
-                keep = _first(rows, score, near, k)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(names[rows[keep]]), pa.array(near[keep]), pa.array(score[keep])],
-                    ["query_id", "vec_id", "score"])
+        here, blocks = None, []
+        for place, shard, rows in _shards(batches):
+            if shard < 0:
+                yield from (block.result() for block in blocks)
+                names, queries = rows.column("ids").flatten().to_numpy(), matrix(rows.column("vector"))
+                here, blocks = place, [_Queries(names[at : at + QUERY_BLOCK], queries[at : at + QUERY_BLOCK], k)
+                                       for at in range(0, len(names), QUERY_BLOCK)]
+            elif place == here:
+                ids, points = rows.column("ids"), matrix(rows.column("vector"))
+                first = ids.flatten().to_numpy()[np.cumsum(ids.value_lengths()) - ids.value_lengths()]
+                order = np.random.default_rng(0).permutation(np.argsort(first))
+                ids, points = ids.take(pa.array(order)), points[order]
+                layers = layered_graph(points)
+                for block in blocks:
+                    block.search(ids.flatten().to_numpy(), ids.value_lengths().to_numpy(), points, layers, beam)
+        yield from (block.result() for block in blocks)
     return run
 
 
+class _Queries:
+    """A block of queries and the ``k`` nearest that each has found so far."""
+
+    def __init__(self, names: np.ndarray, vectors: np.ndarray, k: int) -> None:
+        self.names, self.vectors, self.k = names, vectors, k
+        self.rows, self.near, self.score = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+
+    def search(self, ids: np.ndarray, counts: np.ndarray, points: np.ndarray, layers: list[np.ndarray], beam: int) -> None:
+        """Search one graph; ``counts`` says how many of the ``ids`` each of its vectors has."""
+        starts = np.cumsum(counts) - counts
+        found = search(points, layers, self.vectors, max(beam, self.k + 1))
+        rows = np.repeat(np.arange(len(self.names)), found.shape[1])
+        found = found.ravel()
+        rows, found = rows[found >= 0], found[found >= 0]
+        score = np.sqrt(((points[found] - self.vectors[rows]) ** 2).sum(1))
+        # Each vector but the query's own gives an id at least, so k + 1 vectors are enough.
+        keep = _first(rows, score, ids[starts[found]], self.k + 1)
+        rows, found, score = rows[keep], found[keep], score[keep]
+        copies = counts[found]
+        within = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+        near = ids[np.repeat(starts[found], copies) + within]
+        rows, score = np.repeat(rows, copies), np.repeat(score, copies)
+        other = near != self.names[rows]
+        rows, near, score = (np.append(old, new[other]) for old, new in (
+            (self.rows, rows), (self.near, near), (self.score, score)))
+        keep = _first(rows, score, near, self.k)
+        self.rows, self.near, self.score = rows[keep], near[keep], score[keep]
+
+    def result(self) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(self.names[self.rows]), pa.array(self.near), pa.array(self.score)], ["query_id", "vec_id", "score"])
+
+
 def _first(rows: np.ndarray, score: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
     """Places of the ``count`` smallest scores of each row, ties to the smaller id."""
     order = np.lexsort((ids, score, rows))

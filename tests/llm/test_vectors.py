@@ -81,6 +81,14 @@ def test_blocks_of_queries_share_graphs(vectors, monkeypatch):
     assert sorted(nearest_vectors(vectors, asks, shard_rows=300).collect()) == want
 
 
+def test_graphs_do_not_travel(vectors, capsys):
+    found = nearest_vectors(vectors, F.col("vec_id") % 5 == 0, shard_rows=300)
+    found.collect()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Join" not in plan
+
+
 def test_few_and_no_vectors(vectors):
     few = nearest_vectors(vectors.where("vec_id < 4"), F.col("vec_id") == 0).collect()
     assert {r.vec_id for r in few} == {1, 2, 3}
